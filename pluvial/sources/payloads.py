@@ -139,3 +139,65 @@ def explode_hourly(decoded: DataFrame, keep: tuple[str, ...] = ("payload_id", "c
 
     return (accepted_payloads(decoded)
             .select(*keep, F.inline(F.transform(F.col("times"), at))))
+
+
+def _decode_sql() -> str:
+    ms = list(enumerate(schemas.MEASURES, start=1))
+    extract = ",\n        ".join(
+        f"case when json_type(hj) = 'OBJECT' then json_extract(hj, '$.{m}') end as m{i}" for i, m in ms)
+    has = ",\n        ".join(f"(m{i} is not null and json_type(m{i}) <> 'NULL') as has{i}" for i, _ in ms)
+    numeric = "lambda x: json_type(x) in ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'NULL')"
+    ok = ",\n        ".join(
+        f"(not has{i} or (json_type(m{i}) = 'ARRAY' and coalesce(list_bool_and(list_transform("
+        f"json_extract(m{i}, '$[*]'), {numeric})), true))) as ok{i}" for i, _ in ms)
+    all_ok = " and ".join(f"ok{i}" for i, _ in ms)
+    short = " or ".join(f"(has{i} and json_array_length(m{i}) < json_array_length(tj))" for i, _ in ms)
+    return f"""
+with p as (select * exclude (rn) from (select *, row_number() over (partition by payload_id) as rn
+                                       from weather_payloads) where rn = 1),
+d as (select *, coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' else false end, false) as is_obj from p),
+h as (select *, case when is_obj then json_extract(body, '$.hourly') end as hj from d),
+t as (select *, coalesce(json_type(hj) = 'OBJECT', false) as h_obj,
+        case when json_type(hj) = 'OBJECT' then json_extract(hj, '$.time') end as tj,
+        {extract} from h),
+f as (select *, coalesce(json_type(tj) = 'ARRAY' and json_array_length(tj) > 0 and
+                  list_bool_and(list_transform(json_extract(tj, '$[*]'), lambda x: json_type(x) = 'VARCHAR')),
+                  false) as time_ok,
+        {has} from t),
+g as (select *, {ok} from f),
+decoded as (
+  select *, case when status in ('timeout', 'connection_error') then 'no_response'
+                 when status = 'http_error' then 'http_error'
+                 when status is null or status <> 'ok' then 'bad_status'
+                 when not is_obj then 'bad_json'
+                 when not h_obj or not time_ok then 'no_hourly'
+                 when not ({all_ok}) then 'bad_value'
+                 when {short} then 'short_array' end as reason
+  from g)"""
+
+
+PAYLOAD_DECODE_SQL = _decode_sql()
+
+PARSE_PAYLOADS_SQL = PAYLOAD_DECODE_SQL + """
+select payload_id, city, fetched_at, cast(json_array_length(tj) as bigint) as n_times,
+       has1 as has_temperature, has2 as has_precipitation, has3 as has_windspeed, has4 as has_humidity
+from decoded where reason is null
+"""
+
+PAYLOAD_REJECTS_SQL = PAYLOAD_DECODE_SQL + """
+select payload_id, city, status, http_status, reason from decoded where reason is not null
+"""
+
+EXPLODED_SQL = PAYLOAD_DECODE_SQL + """,
+exploded as (
+  select payload_id, city, fetched_at, i,
+         json_extract_string(tj, '$[' || i || ']') as time,
+         cast(json_extract(m1, '$[' || i || ']') as double) as temperature_2m,
+         cast(json_extract(m2, '$[' || i || ']') as double) as precipitation,
+         cast(json_extract(m3, '$[' || i || ']') as double) as windspeed_10m,
+         cast(json_extract(m4, '$[' || i || ']') as double) as relativehumidity_2m
+  from (select *, unnest(range(cast(json_array_length(tj) as bigint))) as i from decoded where reason is null))"""
+
+EXPLODE_HOURLY_SQL = EXPLODED_SQL + """
+select payload_id, city, time, temperature_2m, precipitation, windspeed_10m, relativehumidity_2m from exploded
+"""
