@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvial.operators import daily as daily_ops
 from pluvial.operators import hourly as hourly_ops
-from pluvial.operators import payload_daily, reports, stored
+from pluvial.operators import campaign, channels, payload_daily, reports, stored
 from pluvial.sources import payloads as payload_src
 from pluvial.sources import selections as selection_src
 from pluvial.sources.tables import read_table
@@ -195,3 +195,84 @@ def unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_src.request_plan(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"))
+
+
+# -- ad channels and campaigns -------------------------------------------------
+
+REPORT_NOW = dt.datetime(2026, 5, 31, tzinfo=dt.timezone.utc)
+
+
+def _current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.current_facts(_t(spark, data_dir, "channel_daily"))
+
+
+def _current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored.daily_latest_version(_t(spark, data_dir, "weather_daily"))
+
+
+def channel_scope(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY, brand: str | None = None,
+                  last_days: int = 7) -> DataFrame:
+    return channels.channel_scope(_current_facts(spark, data_dir), as_of, brand, last_days)
+
+
+def channel_summary(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return channels.channel_summary(channels.channel_scope(_current_facts(spark, data_dir), as_of))
+
+
+def channel_wow_trend(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return channels.channel_wow_trend(_current_facts(spark, data_dir), as_of)
+
+
+def channel_baseline(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return channels.channel_baseline(_current_facts(spark, data_dir), as_of)
+
+
+def channel_freshness(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    return channels.channel_freshness(_t(spark, data_dir, "channel_syncs"), _t(spark, data_dir, "channel_daily"), now)
+
+
+def focus_signal(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY,
+                 now: dt.datetime = REPORT_NOW) -> DataFrame:
+    return channels.focus_signal(channel_baseline(spark, data_dir, as_of), channel_freshness(spark, data_dir, now))
+
+
+def connector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.connector_outages(_t(spark, data_dir, "channel_syncs"))
+
+
+def channel_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.channel_duplicate_keys(_t(spark, data_dir, "channel_daily"))
+
+
+def six_week_high(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return channels.six_week_high(_current_facts(spark, data_dir), as_of)
+
+
+def paid_cost_ratio(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return channels.paid_cost_ratio(_current_facts(spark, data_dir), as_of)
+
+
+def channel_home_view(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY,
+                      now: dt.datetime = REPORT_NOW) -> DataFrame:
+    return channels.channel_home_view(channel_freshness(spark, data_dir, now), channel_summary(spark, data_dir, as_of),
+                                      channel_wow_trend(spark, data_dir, as_of))
+
+
+def weather_campaign_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign.weather_campaign_join(_current_facts(spark, data_dir), _current_weather(spark, data_dir))
+
+
+def rain_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign.rain_conversion_lift(_current_facts(spark, data_dir), _current_weather(spark, data_dir))
+
+
+def category_conversion_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign.category_conversion_mix(_current_facts(spark, data_dir), _current_weather(spark, data_dir))
+
+
+def weather_sensitivity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign.weather_sensitivity_fit(_current_facts(spark, data_dir), _current_weather(spark, data_dir))
+
+
+def brand_market_weather(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return campaign.brand_market_weather(_current_facts(spark, data_dir), _current_weather(spark, data_dir), as_of)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvial.operators import reports, stored
 from pluvial.sources.tables import read_table
-from tests.oracle import assert_same, duck_rows, spark_rows
+from tests.oracle import assert_same, spark_rows
 
 AS_OF = dt.date(2026, 5, 30)
 
@@ -121,4 +121,3 @@ def test_quantiles_are_scores_near_the_rank(spark, sf001):
             target = math.ceil(p * n)
             slack = max(1, 0.01 * n)
             assert any(abs(j + 1 - target) <= slack for j, s in enumerate(values) if s == v)
-    assert duck_rows  # the reference helper stays importable for other modules
