@@ -14,9 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pluvial import schemas
 from pluvial.operators import daily as daily_ops
 from pluvial.operators import hourly as hourly_ops
 from pluvial.operators import campaign, channels, payload_daily, reports, stored
+from pluvial.plans import loads
+from pluvial.session import fresh_path
 from pluvial.sources import payloads as payload_src
 from pluvial.sources import selections as selection_src
 from pluvial.sources.tables import read_table
@@ -276,3 +279,31 @@ def weather_sensitivity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_market_weather(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
     return campaign.brand_market_weather(_current_facts(spark, data_dir), _current_weather(spark, data_dir), as_of)
+
+
+# -- loads that write tables ---------------------------------------------------
+
+def weather_load_from_payloads(spark: SparkSession, data_dir: str, run_date: dt.date = REPORT_DAY,
+                               target: str | None = None) -> DataFrame:
+    """Nightly payload load; appends to ``target`` (a new table under the checkpoint folder by default)."""
+    target = target or fresh_path(spark, "weather-daily")
+    result = loads.nightly_payload_load(spark, _t(spark, data_dir, "weather_payloads"),
+                                        _t(spark, data_dir, "locations"), target, run_date)
+    return result.batch.select(schemas.WEATHER_DAILY_COLUMNS)
+
+
+def hourly_daily_load(spark: SparkSession, data_dir: str, run_date: dt.date = REPORT_DAY,
+                      target: str | None = None) -> DataFrame:
+    target = target or fresh_path(spark, "weather-daily-hourly")
+    return loads.hourly_daily_load(spark, _t(spark, data_dir, "hourly_readings"), _t(spark, data_dir, "locations"),
+                                   target, run_date)
+
+
+def channel_daily_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or fresh_path(spark, "channel-current")
+    return loads.channel_daily_merge(spark, _t(spark, data_dir, "channel_daily"), target)
+
+
+def selection_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.selection_load_rows(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"),
+                                     _t(spark, data_dir, "weather_payloads"))
