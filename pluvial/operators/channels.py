@@ -160,22 +160,26 @@ def latest_sync_state(syncs: DataFrame, now: dt.datetime | None = None) -> DataF
                     F.col("_l._disc").alias("disconnected"), F.col("_l._err").alias("error")))
 
 
-def channel_freshness(syncs: DataFrame, facts: DataFrame, now: dt.datetime) -> DataFrame:
-    """Per pair seen in the sync log or the facts: last sync, age and status.
-
-    Status is ``disconnected`` when the latest sync failed, else ``stale``
-    with no sync or an age above 24 hours, else ``fresh``.
-    """
-    state = latest_sync_state(syncs, now)
+def freshness_rows(pairs: DataFrame, state: DataFrame, now: dt.datetime) -> DataFrame:
+    """Status rows for ``pairs`` from their latest sync ``state`` (see ``latest_sync_state``)."""
     age = _age_hours(now, F.col("last_synced_at"))
     status = (F.when(F.col("disconnected"), "disconnected")
               .when(F.col("last_synced_at").isNull() | (age > STALE_AFTER_HOURS), "stale")
               .otherwise("fresh"))
-    return (_pairs(syncs, facts).join(state, PAIR, "left")
+    return (pairs.join(state, PAIR, "left")
             .select(*PAIR, "last_synced_at", age.alias("age_hours"), status.alias("status"),
                     F.when(F.col("disconnected"), F.col("error")).alias("last_error")))
 
 
+def channel_freshness(syncs: DataFrame, facts: DataFrame, now: dt.datetime) -> DataFrame:
+    """Per pair seen in the sync log or the facts: last sync, age and status.
+
+    Status is ``disconnected`` when the latest sync failed, else ``stale``
+    with no sync or an age above 24 hours, else ``fresh``.
+    """
+    return freshness_rows(_pairs(syncs, facts), latest_sync_state(syncs, now), now)
+
+
 def connector_outages(syncs: DataFrame) -> DataFrame:
     """Per pair whose latest sync failed: when the failing run began, its length, last error."""
     s = syncs.dropDuplicates([c for c in syncs.columns if c != "sync_id"])
@@ -291,6 +295,12 @@ def _cpc_sql(spend: str, conv: str) -> str:
 
 CHANNEL_DAILY_MERGE_SQL = CURRENT_FACTS_SQL
 
+CHANNEL_STREAM_TOTALS_SQL = _CUR + """
+select brand, channel, date, sum(spend) as spend, sum(impressions) as impressions, sum(clicks) as clicks,
+       sum(conversions) as conversions
+from cur group by brand, channel, date
+"""
+
 CHANNEL_SCOPE_SQL = _CUR + """
 select * from cur where date between date '{as_of}' - 6 and date '{as_of}'
 """

@@ -1,0 +1,79 @@
+"""Per-group state that keeps the latest row of each sub-key.
+
+Used where a streaming result needs the latest landing of many sub-keys of
+one group before it can be computed: the latest reading of each hour of a
+city-day, or the latest fact of each city of a brand-channel-date. Spark's
+state store holds, per group, one Arrow-serialised table with at most one
+row per sub-key; each micro-batch merges its new rows in and emits the
+group's full current row set, from which the caller recomputes the group's
+result with ordinary DataFrame expressions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import sys
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = T.StructType([T.StructField("rows", T.BinaryType())])
+
+# Ship this module's code with the task, so Python workers need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _pack(pdf: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(pdf, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(blob: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(blob).read_all().to_pandas()
+
+
+def _sort_key(col: pd.Series) -> pd.Series:
+    """Orderable view of a column: numbers as floats (NULL lowest), instants as integers."""
+    if pd.api.types.is_datetime64_any_dtype(col):
+        return col.astype("int64")
+    return pd.to_numeric(col.map(lambda v: None if v is None else float(v)), errors="coerce")
+
+
+def keep_latest(columns: Sequence[str], subkey: Sequence[str], order: Sequence[str]) -> Callable:
+    """State function: merge new rows, keep the greatest ``order`` row per ``subkey``.
+
+    ``order`` columns compare ascending with NULL lowest; the last row after
+    sorting wins. Emits the group's current rows (``columns``).
+    """
+    columns, subkey, order = list(columns), list(subkey), list(order)
+
+    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [b[columns] for b in batches]
+        if state.exists:
+            frames.insert(0, _unpack(state.get[0])[columns])
+        rows = pd.concat(frames, ignore_index=True)
+        keys = pd.DataFrame({f"_k{i}": _sort_key(rows[c]) for i, c in enumerate(order)})
+        ordered = rows.assign(**keys).sort_values(list(subkey) + list(keys.columns), na_position="first",
+                                                  kind="mergesort")
+        latest = ordered.drop_duplicates(subset=subkey, keep="last")[columns].reset_index(drop=True)
+        state.update((_pack(latest),))
+        yield latest
+
+    return merge
+
+
+def latest_per_subkey(stream: DataFrame, group: Sequence[str], subkey: Sequence[str], order: Sequence[str],
+                      output: T.StructType) -> DataFrame:
+    """Streaming DataFrame of each updated group's current rows (update mode)."""
+    columns = [f.name for f in output.fields]
+    fn = keep_latest(columns, subkey, order)
+    return stream.groupBy(*group).applyInPandasWithState(fn, output, STATE_SCHEMA, "update",
+                                                         GroupStateTimeout.NoTimeout)
