@@ -20,6 +20,7 @@ from pluvial.operators import hourly as hourly_ops
 from pluvial.operators import campaign, channels, payload_daily, reports, stored
 from pluvial.plans import loads
 from pluvial.session import fresh_path
+from pluvial.sources import fetch as fetch_src
 from pluvial.sources import payloads as payload_src
 from pluvial.sources import selections as selection_src
 from pluvial.sources.tables import read_table
@@ -307,3 +308,23 @@ def channel_daily_merge(spark: SparkSession, data_dir: str, target: str | None =
 def selection_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.selection_load_rows(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"),
                                      _t(spark, data_dir, "weather_payloads"))
+
+
+def fetch_payloads(spark: SparkSession, data_dir: str, tasks: int = 8) -> DataFrame:
+    """Plan the requests of every selection and fetch them by replaying landed responses.
+
+    With no network the landing zone answers: each request gets the latest
+    landed response for its city and range (HTTP 404 when there is none),
+    through the same retry rules as a live fetch. Pass a live transport to
+    ``pluvial.sources.fetch.fetch_payloads`` to call the API instead.
+    """
+    plan = selection_src.request_plan(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"))
+    requests = fetch_src.attach_landed(plan, _t(spark, data_dir, "weather_payloads"))
+    return fetch_src.fetch_payloads(requests, fetch_src.ReplayTransport(), tasks=tasks)
+
+
+def selection_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    selections = _t(spark, data_dir, "location_selections")
+    locations = _t(spark, data_dir, "locations")
+    rows = loads.selection_load_rows(selections, locations, _t(spark, data_dir, "weather_payloads"))
+    return loads.selection_run_outcomes(selections, locations, rows)

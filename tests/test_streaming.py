@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
-import warnings
 
 import pytest
 from pyspark.sql import Window
@@ -22,7 +21,6 @@ from tests.oracle import spark_rows
 
 NOW = dt.datetime(2026, 5, 31, tzinfo=dt.timezone.utc)
 
-warnings.filterwarnings("ignore", category=FutureWarning)
 
 
 def _paths():
