@@ -108,8 +108,23 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     return decoded.select(keep)
 
 
+def _rows_where(decoded: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``decoded`` where ``cond`` holds, without a Filter node.
+
+    A filter on a decoded column would be pushed below the decoding
+    projection and inline its JSON parsing into the predicate (once per
+    reference); a generator over a one-element array keeps a single parse
+    per payload.
+    """
+    return decoded.select(F.inline(F.when(cond, F.array(F.struct(*decoded.columns)))))
+
+
 def accepted_payloads(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
+    return _rows_where(decoded, F.col("reason").isNull())
+
+
+def rejected_payloads(decoded: DataFrame) -> DataFrame:
+    return _rows_where(decoded, F.col("reason").isNotNull())
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -122,7 +137,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Quarantine report: every unusable payload with the first reason it fails."""
-    return (decode_payloads(payloads).where(F.col("reason").isNotNull())
+    return (rejected_payloads(decode_payloads(payloads))
             .select("payload_id", "city", "status", "http_status", "reason"))
 
 
@@ -137,8 +152,8 @@ def explode_hourly(decoded: DataFrame, keep: tuple[str, ...] = ("payload_id", "c
     def at(t: Column, i: Column) -> Column:
         return F.struct(t.alias("time"), *[F.get(F.col(m), i).alias(m) for m in schemas.MEASURES])
 
-    return (accepted_payloads(decoded)
-            .select(*keep, F.inline(F.transform(F.col("times"), at))))
+    hours = F.when(F.col("reason").isNull(), F.transform(F.col("times"), at))
+    return decoded.select(*keep, F.inline(hours))
 
 
 def _decode_sql() -> str:

@@ -69,7 +69,7 @@ def payload_stream_ingest(spark: SparkSession, stream: DataFrame, paths: StreamP
     def each(batch: DataFrame, batch_id: int) -> None:
         decoded = payload_src.decode_payloads(batch).persist()
         changelog.write_batch(payload_src.explode_hourly(decoded), paths.output, batch_id)
-        changelog.write_batch(decoded.where(F.col("reason").isNotNull()).select(REJECTS_OUT.fieldNames()),
+        changelog.write_batch(payload_src.rejected_payloads(decoded).select(REJECTS_OUT.fieldNames()),
                               paths.quarantine, batch_id)
         decoded.unpersist()
 
@@ -108,12 +108,14 @@ def hourly_stream_daily(spark: SparkSession, stream: DataFrame, locations: DataF
                                 ["fetched_at", *schemas.MEASURES], HOUR_ROWS)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("city", "date").distinct()
-        scored = scored_daily(batch, locations, F.current_date())
+        hours = batch.persist()
+        days = hours.select("city", "date").distinct()
+        scored = scored_daily(hours, locations, F.current_date())
         out = (days.join(scored, ["city", "date"], "left")
                .withColumn("_deleted", F.col("temp_mean_c").isNull())
                .select(DAILY_CHANGES.fieldNames()))
         changelog.write_batch(out, paths.output, batch_id)
+        hours.unpersist()
 
     run(current.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
 

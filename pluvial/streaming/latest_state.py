@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import pickle
 import sys
 
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -28,44 +28,39 @@ STATE_SCHEMA = T.StructType([T.StructField("rows", T.BinaryType())])
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _pack(pdf: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(blob: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(blob).read_all().to_pandas()
-
-
-def _sort_key(col: pd.Series) -> pd.Series:
-    """Orderable view of a column: numbers as floats (NULL lowest), instants as integers."""
-    if pd.api.types.is_datetime64_any_dtype(col):
-        return col.astype("int64")
-    return pd.to_numeric(col.map(lambda v: None if v is None else float(v)), errors="coerce")
+def _rank(row: tuple, positions: Sequence[int]) -> tuple:
+    """Ascending sort key of a row's order columns, NULL lowest."""
+    return tuple((0, 0) if row[i] is None else (1, row[i]) for i in positions)
 
 
 def keep_latest(columns: Sequence[str], subkey: Sequence[str], order: Sequence[str]) -> Callable:
     """State function: merge new rows, keep the greatest ``order`` row per ``subkey``.
 
-    ``order`` columns compare ascending with NULL lowest; the last row after
-    sorting wins. Emits the group's current rows (``columns``).
+    ``order`` columns compare ascending with NULL lowest; a later-arriving
+    row wins a full tie. Groups hold few rows (hours of a day, cities of a
+    brand-channel-day), so the merge works on plain tuples; the state is the
+    pickled list of the group's current rows.
     """
     columns, subkey, order = list(columns), list(subkey), list(order)
+    key_pos = [columns.index(c) for c in subkey]
+    order_pos = [columns.index(c) for c in order]
 
     def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b[columns] for b in batches]
+        best: dict[tuple, tuple] = {}
         if state.exists:
-            frames.insert(0, _unpack(state.get[0])[columns])
-        rows = pd.concat(frames, ignore_index=True)
-        keys = pd.DataFrame({f"_k{i}": _sort_key(rows[c]) for i, c in enumerate(order)})
-        ordered = rows.assign(**keys).sort_values(list(subkey) + list(keys.columns), na_position="first",
-                                                  kind="mergesort")
-        latest = ordered.drop_duplicates(subset=subkey, keep="last")[columns].reset_index(drop=True)
-        state.update((_pack(latest),))
-        yield latest
+            for row in pickle.loads(state.get[0]):
+                best[tuple(row[i] for i in key_pos)] = row
+        for batch in batches:
+            frame = batch[columns]
+            frame = frame.astype(object).where(frame.notna(), None)
+            for row in frame.itertuples(index=False, name=None):
+                k = tuple(row[i] for i in key_pos)
+                held = best.get(k)
+                if held is None or _rank(row, order_pos) >= _rank(held, order_pos):
+                    best[k] = row
+        rows = list(best.values())
+        state.update((pickle.dumps(rows, protocol=pickle.HIGHEST_PROTOCOL),))
+        yield pd.DataFrame.from_records(rows, columns=columns)
 
     return merge
 
