@@ -18,7 +18,7 @@ from pluvial import schemas
 from pluvial.operators import daily as daily_ops
 from pluvial.operators import hourly as hourly_ops
 from pluvial.operators import campaign, channels, payload_daily, reports, stored
-from pluvial.plans import loads
+from pluvial.plans import dashboard, loads
 from pluvial.session import fresh_path
 from pluvial.sources import fetch as fetch_src
 from pluvial.sources import payloads as payload_src
@@ -328,3 +328,10 @@ def selection_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = _t(spark, data_dir, "locations")
     rows = loads.selection_load_rows(selections, locations, _t(spark, data_dir, "weather_payloads"))
     return loads.selection_run_outcomes(selections, locations, rows)
+
+
+def channel_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY,
+                              now: dt.datetime = REPORT_NOW, target: str | None = None) -> DataFrame:
+    target = target or fresh_path(spark, "channel-dashboard")
+    return dashboard.refresh_dashboard(spark, _t(spark, data_dir, "channel_daily"), _t(spark, data_dir, "channel_syncs"),
+                                       target, as_of, now)
