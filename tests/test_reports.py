@@ -121,3 +121,26 @@ def test_quantiles_are_scores_near_the_rank(spark, sf001):
             target = math.ceil(p * n)
             slack = max(1, 0.01 * n)
             assert any(abs(j + 1 - target) <= slack for j, s in enumerate(values) if s == v)
+
+
+def test_rolling_matches_brute_force_on_random_days(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    random.seed(11)
+    rows = []
+    for city in ("a", "b"):
+        for offset in random.sample(range(40), 25):
+            day = dt.date(2026, 4, 1) + dt.timedelta(days=offset)
+            for _ in range(random.choice([1, 1, 2, 3, 4])):
+                run = day + dt.timedelta(days=random.randint(0, 3))
+                rows.append((city, day, round(random.uniform(0, 10), 2), run))
+    got = sorted((r.city, r.date, r.weather_marketing_score, r.rolling_3d_avg_score)
+                 for r in reports.rolling_score(_daily(spark, rows)).collect())
+    want = []
+    for city in ("a", "b"):
+        ordered = sorted((r for r in rows if r[0] == city), key=lambda r: (r[1], r[3], r[2]))
+        for i, r in enumerate(ordered):
+            frame = [Decimal(str(x[2])) for x in ordered[max(0, i - 2):i + 1]]
+            mean = (sum(frame) / len(frame)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            want.append((city, r[1], r[2], float(mean)))
+    assert got == sorted(want)
