@@ -171,3 +171,25 @@ def selection_run_outcomes(selections: DataFrame, locations: DataFrame, rows: Da
             .select("selection_id",
                     F.coalesce(F.col("reason"), F.when(F.col("_ok").isNull(), "no_daily_row"), F.lit("ok"))
                     .alias("outcome")))
+
+
+def _selection_load_sql() -> str:
+    from pluvial.operators.payload_daily import PAYLOAD_DAYS_SQL
+    from pluvial.sources.selections import SELECT_LOCATIONS_SQL
+    return PAYLOAD_DAYS_SQL + f""",
+sel as ({SELECT_LOCATIONS_SQL.strip()}),
+plan as (select sel.selection_id, sel.city, s.as_of - (coalesce(s.days, 7) - 1) as start_date, s.as_of as end_date
+         from sel join location_selections s on s.selection_id = sel.selection_id where coalesce(s.days, 7) >= 1),
+chosen as (select selection_id, payload_id, end_date as as_of from (
+             select pl.selection_id, d.payload_id, pl.end_date,
+                    row_number() over (partition by pl.selection_id, pl.city
+                                       order by d.fetched_at desc, d.payload_id desc) as r
+             from plan pl join decoded d on d.city = pl.city and d.start_date = pl.start_date
+                                         and d.end_date = pl.end_date
+             where d.reason is null) where r = 1)
+select c.selection_id, pd.* exclude (payload_id, fetched_at, pipeline_run_date), c.as_of as pipeline_run_date
+from chosen c join payload_days pd on pd.payload_id = c.payload_id
+"""
+
+
+SELECTION_LOAD_RUN_SQL = _selection_load_sql()

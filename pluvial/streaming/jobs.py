@@ -223,3 +223,12 @@ def channel_stream_freshness_job(spark: SparkSession, data_dir: str,
     paths = StreamPaths.fresh(spark, "channel-freshness-stream")
     channel_stream_freshness(spark, _source(spark, data_dir, "channel_syncs"), paths)
     return streamed_freshness(spark, paths, now)
+
+
+def _stream_freshness_sql() -> str:
+    pairs_all = ("select distinct brand, channel from channel_syncs union "
+                 "select distinct brand, channel from channel_daily")
+    return channels.CHANNEL_FRESHNESS_SQL.replace(pairs_all, "select distinct brand, channel from channel_syncs")
+
+
+CHANNEL_STREAM_FRESHNESS_SQL = _stream_freshness_sql()

@@ -118,3 +118,12 @@ def test_worked_payload_example(spark):
             r.weather_marketing_score) for r in rows]
     assert got == [("2026-05-20", 26.0, 24.0, 25.0, 2.5, 30.0, 75.0, "Warm", True, 6.0),
                    ("2026-05-22", 32.0, 32.0, 32.0, 2.0, 0.0, 0.0, "Hot", False, 3.5)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_selection_load_run_matches_reference(spark, folder):
+    from pluvial.plans import loads
+    d = os.path.join(data_root(), folder)
+    rows = loads.selection_load_rows(read_table(spark, d, "location_selections"), read_table(spark, d, "locations"),
+                                     read_table(spark, d, "weather_payloads"))
+    assert_same(rows, d, loads.SELECTION_LOAD_RUN_SQL.format(as_of=RUN))
