@@ -131,7 +131,8 @@ def channel_daily_merge(spark: SparkSession, facts: DataFrame, target: str) -> D
     the same rows.
     """
     current = channels.current_facts(facts)
-    current.write.mode("overwrite").partitionBy("date").parquet(target)
+    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(target))
     return spark.read.schema(schemas.CHANNEL_DAILY).parquet(target).select(schemas.CHANNEL_DAILY_COLUMNS)
 
 
