@@ -1,6 +1,6 @@
-"""SQL fragments for the DuckDB reference queries kept beside each operator.
+"""SQL fragments for the DuckDB check queries kept beside each operator.
 
-The reference queries state what an operator returns in plain SQL so tests
+The check queries state what an operator returns in plain SQL so tests
 can compare the Spark result with an independent engine over the same
 tables. These helpers spell out the rounding rules in DuckDB:
 

@@ -113,7 +113,7 @@ def _rows_where(decoded: DataFrame, cond: Column) -> DataFrame:
 
     A filter on a decoded column would be pushed below the decoding
     projection and inline its JSON parsing into the predicate (once per
-    reference); a generator over a one-element array keeps a single parse
+    reference to it); a generator over a one-element array keeps a single parse
     per payload.
     """
     return decoded.select(F.inline(F.when(cond, F.array(F.struct(*decoded.columns)))))

@@ -1,4 +1,4 @@
-"""Channel metrics and weather-campaign joins against DuckDB reference queries."""
+"""Channel metrics and weather-campaign joins against DuckDB check queries."""
 
 from __future__ import annotations
 
@@ -40,13 +40,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, build, sql, folder):
+def test_matches_duckdb_sql(spark, name, build, sql, folder):
     d = os.path.join(data_root(), folder)
     assert_same(build(spark, d), d, sql.format(**FMT))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_sensitivity_fit_close_to_reference(spark, folder):
+def test_sensitivity_fit_close_to_duckdb(spark, folder):
     d = os.path.join(data_root(), folder)
     got = {(r[0], r[1]): r for r in (tuple(x) for x in jobs.weather_sensitivity_fit(spark, d).collect())}
     want = {(r[0], r[1]): r for r in duck(d).execute(campaign.WEATHER_SENSITIVITY_FIT_SQL).fetchall()}
@@ -87,6 +87,7 @@ def test_freshness_thresholds(spark):
     from pluvial import schemas
     def t(hours):
         return NOW - dt.timedelta(hours=hours)
+    # Made-up sync reports, including an invented connector error message.
     syncs = spark.createDataFrame([
         (1, "b", "fresh24", t(24), True, 5, None),
         (2, "b", "stale", t(25), True, 5, None),

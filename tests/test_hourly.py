@@ -1,4 +1,4 @@
-"""Hourly-feed rollups and checks against DuckDB reference queries."""
+"""Hourly-feed rollups and checks against DuckDB check queries."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, build, sql, folder):
+def test_matches_duckdb_sql(spark, name, build, sql, folder):
     d, h, l = _frames(spark, folder)
     assert_same(build(h, l), d, sql.format(as_of=AS_OF.isoformat()))
 

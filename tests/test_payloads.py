@@ -26,7 +26,7 @@ def _decoded(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_parse_and_rejects_match_reference(spark, folder):
+def test_parse_and_rejects_match_duckdb(spark, folder):
     d = os.path.join(data_root(), folder)
     pay = read_table(spark, d, "weather_payloads")
     assert_same(P.parse_payloads(pay), d, P.PARSE_PAYLOADS_SQL)
@@ -34,13 +34,13 @@ def test_parse_and_rejects_match_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_explode_matches_reference(spark, folder):
+def test_explode_matches_duckdb(spark, folder):
     d, decoded = _decoded(spark, folder)
     assert_same(P.explode_hourly(decoded), d, P.EXPLODE_HOURLY_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_load_rows_match_reference(spark, folder):
+def test_load_rows_match_duckdb(spark, folder):
     d = os.path.join(data_root(), folder)
     rows = payload_daily.weather_load_rows(read_table(spark, d, "weather_payloads"),
                                            read_table(spark, d, "locations"), RUN)
@@ -48,7 +48,7 @@ def test_load_rows_match_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_summaries_match_reference(spark, folder):
+def test_summaries_match_duckdb(spark, folder):
     d, decoded = _decoded(spark, folder)
     locs = read_table(spark, d, "locations")
     assert_same(payload_daily.run_summary(decoded, locs), d, payload_daily.RUN_SUMMARY_SQL)
@@ -121,7 +121,7 @@ def test_worked_payload_example(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_selection_load_run_matches_reference(spark, folder):
+def test_selection_load_run_matches_duckdb(spark, folder):
     from pluvial.plans import loads
     d = os.path.join(data_root(), folder)
     rows = loads.selection_load_rows(read_table(spark, d, "location_selections"), read_table(spark, d, "locations"),

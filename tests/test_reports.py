@@ -1,4 +1,4 @@
-"""Reports and views over the stored daily table, against DuckDB reference queries."""
+"""Reports and views over the stored daily table, against DuckDB check queries."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, build, sql, folder):
+def test_matches_duckdb_sql(spark, name, build, sql, folder):
     from tests.conftest import data_root
     import os
     data_dir = os.path.join(data_root(), folder)

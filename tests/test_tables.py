@@ -92,15 +92,15 @@ def test_restart_after_staging_equals_one_run(spark, stored):
     path, original = stored
     odd = os.path.join(data_root(), "odd")
     pay, locs = read_table(spark, odd, "weather_payloads"), read_table(spark, odd, "locations")
-    reference = tempfile.mkdtemp(prefix="pluvial-table-") + "/weather_daily"
-    tables.write_daily_table(original, reference)
-    loads.scheduled_upsert(spark, pay, locs, reference, RUN, run_id="whole")
+    uninterrupted = tempfile.mkdtemp(prefix="pluvial-table-") + "/weather_daily"
+    tables.write_daily_table(original, uninterrupted)
+    loads.scheduled_upsert(spark, pay, locs, uninterrupted, RUN, run_id="whole")
     work = f"{path}/_loads/resumed/payloads"
     result = loads.stage_payload_batch(spark, pay, locs, RUN, work)
     tables.stage_upsert(spark, loads.latest_per_key(result.batch), path, "resumed")
     loads.scheduled_upsert(spark, pay, locs, path, RUN, run_id="resumed")
     loads.scheduled_upsert(spark, pay, locs, path, RUN, run_id="resumed")
-    assert spark_rows(read_daily_table(spark, path)) == spark_rows(read_daily_table(spark, reference))
+    assert spark_rows(read_daily_table(spark, path)) == spark_rows(read_daily_table(spark, uninterrupted))
 
 
 def test_empty_load_fails_and_writes_nothing(spark):
