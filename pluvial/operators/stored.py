@@ -216,3 +216,7 @@ from per_date group by city
 """
 
 WEATHER_QUANTILE_SOURCE_SQL = DAILY_LATEST_VERSION_SQL
+
+DAILY_REJECTS_SQL = "select * from (select *, list_filter([" + ", ".join(
+    f"case when {c} is null then '{c}' end" for c in schemas.WEATHER_DAILY_REQUIRED) + \
+    "], lambda x: x is not null) as missing from weather_daily) where len(missing) > 0\n"

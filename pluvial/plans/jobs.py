@@ -335,3 +335,13 @@ def channel_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.date
     target = target or fresh_path(spark, "channel-dashboard")
     return dashboard.refresh_dashboard(spark, _t(spark, data_dir, "channel_daily"), _t(spark, data_dir, "channel_syncs"),
                                        target, as_of, now)
+
+
+def daily_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily rows that break the required-column rule, with the columns missing."""
+    _good, rejected = stored.conform_daily(_t(spark, data_dir, "weather_daily"))
+    return rejected
+
+
+def weekly_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_city_trend(stored.daily_latest_version(_t(spark, data_dir, "weather_daily")))

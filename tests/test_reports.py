@@ -26,6 +26,9 @@ CASES = [
     ("score_audit", stored.score_audit, stored.SCORE_AUDIT_SQL),
     ("revision_drift", stored.revision_drift, stored.REVISION_DRIFT_SQL),
     ("conform_daily", lambda d: stored.conform_daily(d)[0], stored.CONFORM_DAILY_SQL),
+    ("daily_rejects", lambda d: stored.conform_daily(d)[1], stored.DAILY_REJECTS_SQL),
+    ("weekly_city_trend", lambda d: reports.weekly_city_trend(stored.daily_latest_version(d)),
+     reports.WEEKLY_CITY_TREND_SQL),
 ]
 
 
@@ -144,3 +147,12 @@ def test_rolling_matches_brute_force_on_random_days(spark):
             mean = (sum(frame) / len(frame)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
             want.append((city, r[1], r[2], float(mean)))
     assert got == sorted(want)
+
+
+def test_rejects_name_missing_columns(spark):
+    d = dt.date(2026, 5, 1)
+    df = _daily(spark, [("A", d, 5.0, d), ("B", d, 6.0, d)]).withColumn(
+        "weather_marketing_score", F.when(F.col("city") == "B", F.lit(None)).otherwise(F.col("weather_marketing_score")))
+    good, bad = stored.conform_daily(df)
+    assert [r.city for r in good.collect()] == ["A"]
+    assert [(r.city, r.missing) for r in bad.collect()] == [("B", ["weather_marketing_score"])]
