@@ -1,8 +1,8 @@
 """Load jobs: payloads or the hourly feed -> the stored daily table.
 
-Every load stages what it computes in the shared checkpoint folder before
-writing the target, so the target write reads a finished, lineage-free
-table and a lost executor never forces the payloads to be decoded twice.
+Every load stages its batch in the shared checkpoint folder before writing
+the target, so the target write reads a finished, lineage-free table, and a
+restart finds the staged batch instead of decoding the payloads again.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvial import schemas
 from pluvial.operators import channels
 from pluvial.operators.daily import latest_readings, scored_daily
-from pluvial.operators.payload_daily import payload_daily_rows, run_summary
+from pluvial.operators.payload_daily import payload_daily_rows, run_summary_from_batch
 from pluvial.plans import tables
 from pluvial.session import fresh_path
 from pluvial.sources import payloads as payload_src
@@ -40,26 +41,30 @@ class LoadResult:
 
 def stage_payload_batch(spark: SparkSession, payloads: DataFrame, locations: DataFrame, run_date: dt.date,
                         work: str) -> LoadResult:
-    """Decode payloads once, write rejects, per-city counts and the payload-day rows.
+    """Decode payloads once, write rejects, the payload-day rows and per-city counts.
 
-    The batch keeps ``payload_id`` and ``fetched_at`` so upserts can pick
-    the latest fetch per key. Fails (writing no batch) when no daily row
-    results.
+    Everything lands in ``work`` (the run's own folder); the batch keeps
+    ``payload_id`` and ``fetched_at`` so upserts can pick the latest fetch
+    per key. Fails before any target is written when no daily row results.
     """
-    decoded_path = f"{work}/decoded"
-    payload_src.decode_payloads(payloads).write.mode("overwrite").parquet(decoded_path)
-    decoded = spark.read.parquet(decoded_path)
-    quarantine = f"{work}/quarantine"
-    (decoded.where(F.col("reason").isNotNull())
-     .select("payload_id", "city", "status", "http_status", "reason")
-     .write.mode("overwrite").parquet(quarantine))
-    summary = f"{work}/run_summary"
-    run_summary(decoded, locations).write.mode("overwrite").parquet(summary)
-    if spark.read.parquet(summary).where("daily_rows > 0").isEmpty():
+    # Decoded once and kept for the three outputs below; a lost block is
+    # recomputed from the landed payloads, so nothing depends on one executor.
+    decoded = payload_src.decode_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = f"{work}/quarantine"
+        (payload_src.rejected_payloads(decoded)
+         .select("payload_id", "city", "status", "http_status", "reason")
+         .write.mode("overwrite").parquet(quarantine))
+        batch_path = f"{work}/batch"
+        rows = payload_daily_rows(decoded, locations, run_date)
+        tables.require_filled(rows).write.mode("overwrite").parquet(batch_path)
+        batch = spark.read.parquet(batch_path)
+        summary = f"{work}/run_summary"
+        run_summary_from_batch(decoded, locations, batch).write.mode("overwrite").parquet(summary)
+    finally:
+        decoded.unpersist()
+    if batch.isEmpty():
         raise EmptyLoadError("payload load: no daily row results")
-    batch_path = f"{work}/batch"
-    rows = payload_daily_rows(decoded, locations, run_date)
-    tables.require_filled(rows).write.mode("overwrite").parquet(batch_path)
     return LoadResult(spark.read.parquet(batch_path), batch_path, quarantine, summary)
 
 

@@ -127,3 +127,12 @@ def test_selection_load_run_matches_duckdb(spark, folder):
     rows = loads.selection_load_rows(read_table(spark, d, "location_selections"), read_table(spark, d, "locations"),
                                      read_table(spark, d, "weather_payloads"))
     assert_same(rows, d, loads.SELECTION_LOAD_RUN_SQL.format(as_of=RUN))
+
+
+def test_run_summary_from_batch_equals_direct(spark, sf001):
+    from tests.oracle import spark_rows
+    decoded = P.decode_payloads(read_table(spark, sf001, "weather_payloads"))
+    locs = read_table(spark, sf001, "locations")
+    batch = payload_daily.payload_daily_rows(decoded, locs, RUN)
+    assert spark_rows(payload_daily.run_summary_from_batch(decoded, locs, batch)) == spark_rows(
+        payload_daily.run_summary(decoded, locs))
