@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,34 +94,55 @@ HOUR_ROWS = T.StructType([T.StructField("city", T.StringType()), T.StructField("
 DAILY_CHANGES = T.StructType(list(schemas.WEATHER_DAILY.fields) + [T.StructField("_deleted", T.BooleanType())])
 
 
+def _latest_hour_key() -> Column:
+    """Ordering of an hour's landings: latest first, then greatest measures, NULL lowest."""
+    parts = [F.col("fetched_at")]
+    for m in schemas.MEASURES:
+        parts += [F.col(m).isNotNull(), F.coalesce(F.col(m), F.lit(0.0))]
+    return F.struct(*parts)
+
+
 def hourly_stream_daily(spark: SparkSession, stream: DataFrame, locations: DataFrame, paths: StreamPaths) -> None:
     """Keep per-city daily rows current as readings land, however late.
 
-    State per (city, day) is the latest reading of each hour (ties broken
-    by the greatest measures); every micro-batch recomputes the touched days
-    with the same transform as the batch load. A day whose latest readings
-    lost their temperature is written as deleted.
+    Spark's streaming state keeps the latest landing of every city-hour
+    (``max_by`` over the landing order), all in the JVM. Each micro-batch
+    appends its changed hours to an hours changelog partitioned by date,
+    then recomputes only the touched days from the newest version of each
+    of their hours (reading just those date partitions), with the same
+    transform as the batch load. A day whose latest readings lost their
+    temperature is written as deleted.
     """
     registered = (stream.join(locations.select("city"), "city", "left_semi")
                   .withColumn("date", local_day(F.col("time"))))
-    current = latest_per_subkey(registered.select(HOUR_ROWS.fieldNames()), ["city", "date"], ["time"],
-                                ["fetched_at", *schemas.MEASURES], HOUR_ROWS)
+    value = F.struct(*[F.col(m) for m in schemas.MEASURES], F.col("fetched_at"))
+    latest = (registered.groupBy("city", "date", "time")
+              .agg(F.max_by(value, _latest_hour_key()).alias("_v"))
+              .select("city", "date", "time", *[F.col(f"_v.{m}").alias(m) for m in schemas.MEASURES],
+                      F.col("_v.fetched_at").alias("fetched_at")))
+    hours_table = f"{paths.output}/_hours"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.persist()
-        days = hours.select("city", "date").distinct()
+        changed = f"{hours_table}/{changelog.BATCH_COLUMN}={batch_id}"
+        batch.write.mode("overwrite").partitionBy("date").parquet(changed)
+        touched = spark.read.schema(HOUR_ROWS).parquet(changed).select("city", "date").distinct()
+        versions = changelog.read_all(spark, hours_table, HOUR_ROWS)
+        current = (versions.join(touched.select("date").distinct(), "date", "left_semi")
+                   .join(touched, ["city", "date"], "left_semi"))
+        newest = Window.partitionBy("city", "time").orderBy(F.col(changelog.BATCH_COLUMN).desc())
+        hours = (current.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+                 .drop("_r", changelog.BATCH_COLUMN))
         scored = scored_daily(hours, locations, F.current_date())
-        out = (days.join(scored, ["city", "date"], "left")
+        out = (touched.join(scored, ["city", "date"], "left")
                .withColumn("_deleted", F.col("temp_mean_c").isNull())
                .select(DAILY_CHANGES.fieldNames()))
-        changelog.write_batch(out, paths.output, batch_id)
-        hours.unpersist()
+        changelog.write_batch(out, f"{paths.output}/days", batch_id)
 
-    run(current.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
+    run(latest.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
 
 
 def streamed_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = changelog.current_rows(spark, paths.output, DAILY_CHANGES, ["city", "date"])
+    rows = changelog.current_rows(spark, f"{paths.output}/days", DAILY_CHANGES, ["city", "date"])
     return rows.where(~F.col("_deleted")).select(schemas.WEATHER_DAILY_COLUMNS)
 
 
