@@ -204,10 +204,12 @@ def connector_outages(syncs: DataFrame) -> DataFrame:
 
 
 def channel_duplicate_keys(facts: DataFrame) -> DataFrame:
-    """Keys landed more than once: landings, distinct versions, first and last landing."""
+    """Keys landed more than once: landings, distinct versions, first and last landing.
+
+    Identical landings collapse in the first aggregation before the shuffle.
+    """
     measures = ["spend", "impressions", "clicks", "conversions"]
-    versions = (facts.repartition(*schemas.CHANNEL_KEY)
-                .groupBy(*schemas.CHANNEL_KEY, *measures)
+    versions = (facts.groupBy(*schemas.CHANNEL_KEY, *measures)
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_first"),
                      F.max("loaded_at").alias("_last")))
     return (versions.groupBy(*schemas.CHANNEL_KEY)

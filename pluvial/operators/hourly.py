@@ -53,11 +53,11 @@ def hourly_revisions(hourly: DataFrame) -> DataFrame:
     """City-hours whose reading landed again with different values.
 
     ``versions`` counts distinct measure combinations (NULL equal to NULL).
-    Rows are hash-partitioned once by (city, time) and both aggregation
-    levels reuse that partitioning.
+    The first aggregation collapses repeated landings of the same values
+    inside each task before the shuffle, so an hour landed many times never
+    travels whole; the second counts the distinct versions per hour.
     """
-    versions = (hourly.repartition("city", "time")
-                .groupBy("city", "time", *schemas.MEASURES)
+    versions = (hourly.groupBy("city", "time", *schemas.MEASURES)
                 .agg(F.count(F.lit(1)).alias("_n"),
                      F.min("fetched_at").alias("_first"),
                      F.max("fetched_at").alias("_last")))

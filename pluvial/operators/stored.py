@@ -45,11 +45,11 @@ def daily_latest_version(daily: DataFrame) -> DataFrame:
 def duplicate_daily_keys(daily: DataFrame) -> DataFrame:
     """City-dates stored more than once: copies, loads, identical repeats, score range.
 
-    Rows are hash-partitioned once by (city, date); both aggregation levels
-    (distinct rows, then keys) reuse that partitioning.
+    The first aggregation (distinct rows with their counts) collapses
+    identical copies inside each task before the shuffle, so a row copied
+    many times never travels whole; the second works on distinct rows.
     """
-    distinct_rows = (daily.repartition("city", "date")
-                     .groupBy(*schemas.WEATHER_DAILY_COLUMNS)
+    distinct_rows = (daily.groupBy(*schemas.WEATHER_DAILY_COLUMNS)
                      .agg(F.count(F.lit(1)).alias("_n")))
     return (distinct_rows.groupBy("city", "date")
             .agg(F.sum("_n").alias("copies"),
