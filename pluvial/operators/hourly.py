@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pluvial import schemas
 from pluvial.functions import duckdb_sql as q
 from pluvial.functions.numeric import exact_sum, round2
-from pluvial.operators.daily import daily_rollup, local_day, with_local_day
+from pluvial.operators.daily import local_day, with_local_day
 
 # Local readings are Asia/Kolkata wall-clock times, a fixed UTC+05:30 offset.
 LOCAL_UTC_OFFSET = "+05:30"
