@@ -248,6 +248,23 @@ def paid_cost_ratio(current: DataFrame, as_of: dt.date) -> DataFrame:
             .withColumn("ratio", F.try_divide(F.col("channel_cpc"), F.col("brand_paid_cpc"))))
 
 
+def channel_weekly_trend(current: DataFrame) -> DataFrame:
+    """Per brand, channel and calendar week (Monday start): totals and cost per conversion.
+
+    The series behind a channel's trend line. One aggregation over current
+    facts with partial aggregation, so a brand holding a large share of the
+    rows is reduced inside each task first.
+    """
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    totals = (current.withColumn("week_start", week)
+              .groupBy(*PAIR, "week_start")
+              .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("spend").alias("spend"),
+                   F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                   F.sum("conversions").alias("conversions")))
+    cpc = cost_per_conversion(F.col("spend"), F.col("conversions"))
+    return totals.select("*", cpc.alias("cost_per_conversion", metadata=DERIVED))
+
+
 def focus_signal(baseline: DataFrame, freshness: DataFrame) -> DataFrame:
     """Per brand, the fresh channel and metric with the largest absolute deviation.
 
@@ -303,6 +320,13 @@ select brand, channel, date, sum(spend) as spend, sum(impressions) as impression
 from cur group by brand, channel, date
 """
 
+CHANNEL_WEEKLY_TREND_SQL = _CUR + f"""
+select brand, channel, cast(date_trunc('week', date) as date) as week_start, count(*) as fact_rows,
+       sum(spend) as spend, sum(impressions) as impressions, sum(clicks) as clicks, sum(conversions) as conversions,
+       {_cpc_sql('sum(spend)', 'sum(conversions)')} as cost_per_conversion
+from cur group by all
+"""
+
 CHANNEL_SCOPE_SQL = _CUR + """
 select * from cur where date between date '{as_of}' - 6 and date '{as_of}'
 """

@@ -231,6 +231,10 @@ def channel_baseline(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT
     return channels.channel_baseline(_current_facts(spark, data_dir), as_of)
 
 
+def channel_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.channel_weekly_trend(_current_facts(spark, data_dir))
+
+
 def channel_freshness(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     return channels.channel_freshness(_t(spark, data_dir, "channel_syncs"), _t(spark, data_dir, "channel_daily"), now)
 

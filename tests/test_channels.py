@@ -22,6 +22,7 @@ CASES = [
     ("channel_daily_merge", lambda s, d: jobs._current_facts(s, d), channels.CHANNEL_DAILY_MERGE_SQL),
     ("channel_scope", jobs.channel_scope, channels.CHANNEL_SCOPE_SQL),
     ("channel_summary", jobs.channel_summary, channels.CHANNEL_SUMMARY_SQL),
+    ("channel_weekly_trend", jobs.channel_weekly_trend, channels.CHANNEL_WEEKLY_TREND_SQL),
     ("channel_wow_trend", jobs.channel_wow_trend, channels.CHANNEL_WOW_TREND_SQL),
     ("channel_baseline", jobs.channel_baseline, channels.CHANNEL_BASELINE_SQL),
     ("channel_freshness", jobs.channel_freshness, channels.CHANNEL_FRESHNESS_SQL),
