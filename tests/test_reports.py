@@ -156,3 +156,19 @@ def test_rejects_name_missing_columns(spark):
     good, bad = stored.conform_daily(df)
     assert [r.city for r in good.collect()] == ["A"]
     assert [(r.city, r.missing) for r in bad.collect()] == [("B", ["weather_marketing_score"])]
+
+
+def test_rolling_with_a_hot_group_of_copies(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    d = dt.date(2026, 5, 1)
+    rows = [("A", d, 4.0, d), ("A", d, 6.0, d)] + [("A", d + dt.timedelta(days=1), 8.0, d)] * 2500 + [
+        ("A", d + dt.timedelta(days=1), 9.0, d), ("A", d + dt.timedelta(days=2), 1.0, d)]
+    got = sorted((r.date, r.weather_marketing_score, r.rolling_3d_avg_score)
+                 for r in reports.rolling_score(_daily(spark, rows), chunk_rows=700).collect())
+    ordered = sorted(rows, key=lambda r: (r[1], r[3], r[2]))
+    want = []
+    for i, r in enumerate(ordered):
+        frame = [Decimal(str(x[2])) for x in ordered[max(0, i - 2):i + 1]]
+        mean = (sum(frame) / len(frame)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        want.append((r[1], r[2], float(mean)))
+    assert got == sorted(want)
