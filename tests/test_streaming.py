@@ -59,6 +59,22 @@ def test_payload_stream_matches_batch(spark, odd_dir):
     assert spark_rows(S.quarantined(spark, paths)) == spark_rows(P.payload_rejects(pay))
 
 
+def test_payload_stream_restart_matches_batch(spark, odd_dir):
+    pay = read_table(spark, odd_dir, "weather_payloads")
+    parts = _land_in_parts(pay, "fetched_at", 3)
+    landing = tempfile.mkdtemp(prefix="pluvial-landing-")
+    paths = _paths()
+    # Copies of a payload may land in different files; the stream counts each id once.
+    spark.read.parquet(parts[0]).unionByName(spark.read.parquet(parts[1]).limit(5)).write.mode("append").parquet(landing)
+    S.payload_stream_ingest(spark, _stream_from(spark, landing, schemas.WEATHER_PAYLOADS), paths)
+    for folder in parts[1:]:
+        spark.read.parquet(folder).write.mode("append").parquet(landing)
+    S.payload_stream_ingest(spark, _stream_from(spark, landing, schemas.WEATHER_PAYLOADS), paths)
+    decoded = P.decode_payloads(pay)
+    assert spark_rows(S.ingested_hourly(spark, paths)) == spark_rows(P.explode_hourly(decoded))
+    assert spark_rows(S.quarantined(spark, paths)) == spark_rows(P.payload_rejects(pay))
+
+
 def test_hourly_stream_restart_matches_batch(spark, odd_dir):
     hourly = read_table(spark, odd_dir, "hourly_readings")
     locs = read_table(spark, odd_dir, "locations")
