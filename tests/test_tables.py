@@ -97,7 +97,11 @@ def test_restart_after_staging_equals_one_run(spark, stored):
     loads.scheduled_upsert(spark, pay, locs, uninterrupted, RUN, run_id="whole")
     work = f"{path}/_loads/resumed/payloads"
     result = loads.stage_payload_batch(spark, pay, locs, RUN, work)
-    tables.stage_upsert(spark, loads.latest_per_key(result.batch), path, "resumed")
+    stage = tables.stage_upsert(spark, loads.latest_per_key(result.batch), path, "resumed")
+    # Stop halfway through the commit: only the earliest merged date reached the table.
+    merged = read_daily_table(spark, f"{stage}/merged")
+    earliest = merged.agg(F.min("date")).first()[0]
+    tables.write_daily_table(merged.where(F.col("date") == earliest), path)
     loads.scheduled_upsert(spark, pay, locs, path, RUN, run_id="resumed")
     loads.scheduled_upsert(spark, pay, locs, path, RUN, run_id="resumed")
     assert spark_rows(read_daily_table(spark, path)) == spark_rows(read_daily_table(spark, uninterrupted))
