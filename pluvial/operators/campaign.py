@@ -53,18 +53,24 @@ def category_conversion_mix(current: DataFrame, weather: DataFrame) -> DataFrame
 def weather_sensitivity_fit(current: DataFrame, weather: DataFrame, min_points: int = MIN_FIT_POINTS) -> DataFrame:
     """Per pair: least-squares line of daily conversions on the marketing score.
 
-    Built from Spark's regression aggregates (one pass of running moments per
-    group); pairs need ``min_points`` points and more than one distinct score.
+    Built from population moments (one pass of running sums per group):
+    slope = cov(x, y) / var(x), intercept = mean(y) - slope * mean(x),
+    r2 = cov^2 / (var(x) * var(y)). Divisions by a zero variance give NULL
+    (``try_divide``) rather than failing the job, which matters because the
+    aggregates are evaluated for every group before the point-count filter.
+    Pairs need ``min_points`` points and more than one distinct score.
     """
     rows = (weather_campaign_join(current, weather, "inner").where(F.col("conversions").isNotNull())
             .select(*PAIR, F.col("weather_marketing_score").alias("x"), F.col("conversions").cast("double").alias("y")))
-    corr = F.corr("x", "y")
     out = (rows.groupBy(*PAIR)
            .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("_xmin"), F.max("x").alias("_xmax"),
-                F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-                (corr * corr).alias("r2")))
+                F.covar_pop("y", "x").alias("_cov"), F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
+                F.avg("x").alias("_mx"), F.avg("y").alias("_my")))
+    slope = F.try_divide(F.col("_cov"), F.col("_vx"))
+    r2 = F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_vx") * F.col("_vy"))
     return (out.where((F.col("n") >= min_points) & (F.col("_xmin") < F.col("_xmax")))
-            .select(*PAIR, "n", "slope", "intercept", "r2"))
+            .select(*PAIR, "n", slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+                    r2.alias("r2")))
 
 
 def brand_market_weather(current: DataFrame, weather: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:

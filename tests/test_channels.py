@@ -100,3 +100,25 @@ def test_freshness_thresholds(spark):
     got = {r.channel: (r.status, r.last_error) for r in channels.channel_freshness(syncs, facts, NOW).collect()}
     assert got == {"fresh24": ("fresh", None), "stale": ("stale", None), "down": ("disconnected", "token expired"),
                    "future": ("stale", None), "nosync": ("stale", None)}
+
+
+def test_fit_on_handmade_points(spark):
+    from pluvial import schemas
+    day = dt.date(2026, 5, 1)
+    facts = []
+    weather = []
+    # Made-up facts: channel "line" has conversions = 2 * score + 1, channel "flat" is constant,
+    # channel "few" has two points only.
+    for i, score in enumerate([1.0, 2.0, 4.0, 7.5]):
+        d = day + dt.timedelta(days=i)
+        weather.append(("c", d, 1.0, 2.0, 20.0, 10.0, 15.0, 0.0, 0.0, 50.0, "Mild", False, score, d))
+        facts.append(("b", "line", "c", d, None, None, None, int(2 * score + 1), NOW))
+        facts.append(("b", "flat", "c", d, None, None, None, 5, NOW))
+        if i < 2:
+            facts.append(("b", "few", "c", d, None, None, None, 3, NOW))
+    fit = {r.channel: r for r in campaign.weather_sensitivity_fit(
+        spark.createDataFrame(facts, schemas.CHANNEL_DAILY), spark.createDataFrame(weather, schemas.WEATHER_DAILY)).collect()}
+    assert set(fit) == {"line", "flat"}
+    assert math.isclose(fit["line"].slope, 2.0) and math.isclose(fit["line"].intercept, 1.0)
+    assert math.isclose(fit["line"].r2, 1.0)
+    assert fit["flat"].slope == 0.0 and fit["flat"].r2 is None
