@@ -82,7 +82,7 @@ def brand_market_weather(current: DataFrame, weather: DataFrame, as_of: dt.date,
     start = F.date_sub(F.lit(as_of), days - 1)
     in_week = (F.col("date") >= start) & (F.col("date") <= F.lit(as_of))
     markets = current.where(in_week).select("brand", "city").distinct()
-    score = F.col("weather_marketing_score").cast(REPORT_DECIMAL)
+    score = F.col("weather_marketing_score").try_cast(REPORT_DECIMAL)
     per_city = (weather.where(in_week).groupBy("city")
                 .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_rainy_day")).alias("_rainy"),
                      F.sum(score).alias("_s")))

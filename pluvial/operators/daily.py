@@ -37,6 +37,12 @@ def with_local_day(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("date", local_day(F.col("time")))
 
 
+def clean_readings(hourly: DataFrame) -> DataFrame:
+    """NaN is not a measurement: read it as a missing reading."""
+    return hourly.withColumns({m: F.nanvl(F.col(m), F.lit(None).cast("double"))
+                               for m in schemas.MEASURES if m in hourly.columns})
+
+
 def rollup_measures() -> list[Column]:
     """Aggregates of one day's readings, before any day is dropped or filled."""
     return [
@@ -55,7 +61,7 @@ def daily_rollup(hourly: DataFrame, keys: Sequence[str] = ("city",)) -> DataFram
     ``hourly`` needs ``time`` and the four measures. Every row counts, repeats
     and revisions included; days without a temperature are kept (NULL mean).
     """
-    return (with_local_day(hourly)
+    return (with_local_day(clean_readings(hourly))
             .groupBy(*keys, "date")
             .agg(*rollup_measures()))
 
@@ -97,8 +103,10 @@ def scored_daily(hourly: DataFrame, locations: DataFrame, run_date: dt.date | Co
     """The whole transform: hourly readings -> scored, stamped daily rows.
 
     Extra ``keys`` (for example ``payload_id``) are kept beside the 14 columns.
+    Readings whose time gives no calendar day cannot form a daily row and
+    are left out.
     """
-    daily = daily_rollup(hourly, keys)
+    daily = daily_rollup(hourly, keys).where(F.col("date").isNotNull())
     daily = score_days(fill_missing(drop_incomplete_days(daily)))
     extra = [k for k in keys if k != "city"]
     return stamp_days(daily, locations, run_date).select(*schemas.WEATHER_DAILY_COLUMNS, *extra)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pluvial import schemas
 from pluvial.functions import duckdb_sql as q
 from pluvial.functions.numeric import exact_sum, round2
-from pluvial.operators.daily import local_day, with_local_day
+from pluvial.operators.daily import clean_readings, local_day, with_local_day
 
 # Local readings are Asia/Kolkata wall-clock times, a fixed UTC+05:30 offset.
 LOCAL_UTC_OFFSET = "+05:30"
@@ -28,7 +28,7 @@ LATE_AFTER_HOURS = 24.0
 
 def incomplete_days(hourly: DataFrame) -> DataFrame:
     """City-days with readings but no temperature: what the daily table drops."""
-    return (with_local_day(hourly)
+    return (with_local_day(clean_readings(hourly))
             .groupBy("city", "date")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count("precipitation").alias("rain_readings"),

@@ -122,7 +122,7 @@ def revision_drift(daily: DataFrame) -> DataFrame:
     load of each date are picked with min_by/max_by, and the mean absolute
     change is rounded half up at the end.
     """
-    score = F.col("weather_marketing_score").cast(REPORT_DECIMAL)
+    score = F.col("weather_marketing_score").try_cast(REPORT_DECIMAL)
     per_load = (daily.groupBy("city", "date", "pipeline_run_date")
                 .agg(F.sum(score).alias("_s"), F.count(score).alias("_n"))
                 .withColumn("_mean", F.try_divide(F.col("_s"), F.col("_n").cast("decimal(20,0)"))))

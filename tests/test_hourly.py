@@ -86,3 +86,23 @@ def test_latest_readings_tie_break(spark):
     df = spark.createDataFrame(rows, schemas.HOURLY_READINGS)
     got = daily.latest_readings(df).collect()
     assert len(got) == 1 and got[0].temperature_2m == 21.0
+
+
+def test_broken_readings_do_not_fail_the_rollup(spark):
+    import math
+    from pluvial.plans import loads
+    ts = dt.datetime(2026, 5, 1, 3)
+    # Made-up broken readings: bad time strings, NaN, an absurdly large value.
+    rows = [("A", "2026-05-01T00:00", 20.0, 1.0, 5.0, 50.0, ts), ("A", "garbage", 21.0, None, None, None, ts),
+            ("A", "", None, 2.0, None, None, ts), ("A", "2026-13-45T00:00", 1.0, 1.0, 1.0, 1.0, ts),
+            ("A", "2026-05-01T01:00", float("nan"), float("nan"), 3.0, 40.0, ts),
+            ("A", "2026-05-01T02:00", 1e300, -5.0, 1e18, 100.0, ts)]
+    h = spark.createDataFrame(rows, schemas.HOURLY_READINGS)
+    locs = spark.createDataFrame([("A", 1.0, 2.0)], schemas.LOCATIONS)
+    rolled = {r.date: r for r in daily.daily_rollup(h).collect()}
+    day = rolled[dt.date(2026, 5, 1)]
+    assert day.temp_min_c == 20.0 and day.total_precipitation_mm == -4.0 and not math.isnan(day.mean_humidity_pct)
+    assert None in rolled
+    scored = daily.scored_daily(h, locs, AS_OF).collect()
+    assert [r.date for r in scored] == [dt.date(2026, 5, 1)]
+    assert [r.date for r in loads.hourly_daily_rows(h, locs, AS_OF).collect()] == [dt.date(2026, 5, 1)]

@@ -172,3 +172,16 @@ def test_rolling_with_a_hot_group_of_copies(spark):
         mean = (sum(frame) / len(frame)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         want.append((r[1], r[2], float(mean)))
     assert got == sorted(want)
+
+
+def test_reports_survive_absurd_stored_values(spark):
+    d = dt.date(2026, 5, 28)
+    # Made-up stored rows, one with an absurd temperature and rain total.
+    df = _daily(spark, [("A", d, 5.0, d), ("A", d, 7.0, d)]).withColumn(
+        "temp_mean_c", F.when(F.col("weather_marketing_score") == 5.0, F.lit(5e299)).otherwise(F.col("temp_mean_c")))
+    df = df.withColumn("total_precipitation_mm", F.when(F.col("weather_marketing_score") == 5.0, F.lit(1e20))
+                       .otherwise(F.lit(1.0)))
+    summary = reports.weekly_summary(df, AS_OF).collect()
+    assert summary[0].avg_marketing_score == 6.0 and summary[0].total_rain_mm == 1e20
+    assert len(reports.rain_impact(df).collect()) == 1
+    assert len(reports.rolling_score(df).collect()) == 2
