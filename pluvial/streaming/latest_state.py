@@ -1,20 +1,18 @@
 """Per-group state that keeps the latest row of each sub-key.
 
 Used where a streaming result needs the latest landing of many sub-keys of
-one group before it can be computed: the latest reading of each hour of a
-city-day, or the latest fact of each city of a brand-channel-date. Spark's
-state store holds, per group, one Arrow-serialised table with at most one
-row per sub-key; each micro-batch merges its new rows in and emits the
-group's full current row set, from which the caller recomputes the group's
-result with ordinary DataFrame expressions.
+one group before it can be computed, such as the latest fact of each city
+of a brand-channel-date. Spark's state store holds, per group, the list of
+current rows (at most one per sub-key); each micro-batch merges its new rows
+in and emits the group's full current row set, from which the caller
+recomputes the group's result with ordinary DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
 import pickle
 import sys
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
