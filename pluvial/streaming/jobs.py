@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pluvial import schemas
 from pluvial.operators import channels
 from pluvial.operators.daily import local_day, scored_daily
+from pluvial.plans.tables import batch_dates
 from pluvial.session import fresh_path
 from pluvial.sources import payloads as payload_src
 from pluvial.streaming import changelog
@@ -126,9 +127,9 @@ def hourly_stream_daily(spark: SparkSession, stream: DataFrame, locations: DataF
         changed = f"{hours_table}/{changelog.BATCH_COLUMN}={batch_id}"
         batch.write.mode("overwrite").partitionBy("date").parquet(changed)
         touched = spark.read.schema(HOUR_ROWS).parquet(changed).select("city", "date").distinct()
-        versions = changelog.read_all(spark, hours_table, HOUR_ROWS)
-        current = (versions.join(touched.select("date").distinct(), "date", "left_semi")
-                   .join(touched, ["city", "date"], "left_semi"))
+        dates = batch_dates(touched)
+        versions = changelog.read_all(spark, hours_table, HOUR_ROWS).where(F.col("date").isin(dates))
+        current = versions.join(touched, ["city", "date"], "left_semi")
         newest = Window.partitionBy("city", "time").orderBy(F.col(changelog.BATCH_COLUMN).desc())
         hours = (current.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
                  .drop("_r", changelog.BATCH_COLUMN))

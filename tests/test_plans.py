@@ -57,3 +57,14 @@ def test_best_worst_uses_group_limits(spark, sf001):
 def test_status_summary_never_reads_bodies(spark, sf001):
     plan = _physical(jobs.payload_status_summary(spark, sf001))
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_upsert_reads_only_batch_dates(spark, sf001):
+    from pyspark.sql import functions as F
+    path = tempfile.mkdtemp(prefix="pluvial-plan-") + "/daily"
+    tables.write_daily_table(read_table(spark, sf001, "weather_daily"), path)
+    stored = read_daily_table(spark, path)
+    batch = stored.where(F.col("date") == "2026-05-30")
+    kept = stored.where(F.col("date").isin(tables.batch_dates(batch)))
+    plan = _physical(kept)
+    assert "PartitionFilters: [isnotnull(date" in plan and "2026-05-30" in plan
