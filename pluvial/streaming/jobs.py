@@ -24,7 +24,6 @@ from pluvial.plans.tables import batch_dates
 from pluvial.session import fresh_path
 from pluvial.sources import payloads as payload_src
 from pluvial.streaming import changelog
-from pluvial.streaming.latest_state import latest_per_subkey
 
 
 @dataclass
@@ -156,27 +155,51 @@ TOTALS = T.StructType([T.StructField("brand", T.StringType()), T.StructField("ch
                        T.StructField("conversions", T.LongType())])
 
 
+def _latest_fact_key() -> Column:
+    """Ordering of a fact's landings: latest first, then greatest measures, NULL lowest."""
+    parts = [F.col("loaded_at")]
+    for m in ("conversions", "clicks", "spend", "impressions"):
+        parts += [F.col(m).isNotNull(), F.coalesce(F.col(m), F.lit(0).cast(schemas.CHANNEL_DAILY[m].dataType))]
+    return F.struct(*parts)
+
+
 def channel_stream_totals(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> None:
     """Daily totals per brand and channel; a restated fact replaces the older one.
 
-    State per (brand, channel, date) is the latest landing of each city's
-    fact (ties as in the batch merge); each micro-batch re-sums the touched
-    dates from that state.
+    Spark's streaming state keeps the latest landing of every fact key
+    (brand, channel, city, date), ranked as in the batch merge. Each
+    micro-batch appends its changed facts to a facts changelog partitioned
+    by date and re-sums only the touched brand-channel-dates from the newest
+    version of each fact, reading just those date partitions.
     """
-    current = latest_per_subkey(stream.select(FACT_ROWS.fieldNames()), ["brand", "channel", "date"], ["city"],
-                                ["loaded_at", "conversions", "clicks", "spend", "impressions"], FACT_ROWS)
+    measures = ["spend", "impressions", "clicks", "conversions"]
+    value = F.struct(*[F.col(m) for m in measures], F.col("loaded_at"))
+    latest = (stream.groupBy(*schemas.CHANNEL_KEY)
+              .agg(F.max_by(value, _latest_fact_key()).alias("_v"))
+              .select(*schemas.CHANNEL_KEY, *[F.col(f"_v.{m}").alias(m) for m in measures],
+                      F.col("_v.loaded_at").alias("loaded_at")))
+    facts_table = f"{paths.output}/_facts"
+    group = ["brand", "channel", "date"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        totals = (batch.groupBy("brand", "channel", "date")
+        changed = f"{facts_table}/{changelog.BATCH_COLUMN}={batch_id}"
+        batch.write.mode("overwrite").partitionBy("date").parquet(changed)
+        touched = spark.read.schema(FACT_ROWS).parquet(changed).select(*group).distinct()
+        dates = batch_dates(touched)
+        versions = changelog.read_all(spark, facts_table, FACT_ROWS).where(F.col("date").isin(dates))
+        newest = Window.partitionBy(*schemas.CHANNEL_KEY).orderBy(F.col(changelog.BATCH_COLUMN).desc())
+        current = (versions.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+                   .join(touched, group, "left_semi"))
+        totals = (current.groupBy(*group)
                   .agg(F.sum("spend").cast("decimal(28,2)").alias("spend"), F.sum("impressions").alias("impressions"),
                        F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions")))
-        changelog.write_batch(totals, paths.output, batch_id)
+        changelog.write_batch(totals, f"{paths.output}/totals", batch_id)
 
-    run(current.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
+    run(latest.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
 
 
 def streamed_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return changelog.current_rows(spark, paths.output, TOTALS, ["brand", "channel", "date"])
+    return changelog.current_rows(spark, f"{paths.output}/totals", TOTALS, ["brand", "channel", "date"])
 
 
 # -- sync log -> connector freshness --------------------------------------------
