@@ -36,12 +36,6 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _fail_if_empty(df: DataFrame, what: str) -> DataFrame:
-    if df.isEmpty():
-        raise EmptyRunError(f"{what}: no daily row results")
-    return df
-
-
 # -- stored daily table ------------------------------------------------------
 
 def scan_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +161,7 @@ def explode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = payload_src.decode_payloads(_t(spark, data_dir, "weather_payloads"))
-    summary = payload_daily.run_summary(decoded, _t(spark, data_dir, "locations"))
+    summary = payload_daily.run_summary(decoded, _t(spark, data_dir, "locations")).persist()
     if summary.where("daily_rows > 0").isEmpty():
         raise EmptyRunError("payload load: no daily row results")
     return summary
@@ -185,7 +179,12 @@ def latest_payload_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_load_dry_run(spark: SparkSession, data_dir: str, run_date: dt.date = REPORT_DAY) -> DataFrame:
     decoded = payload_src.decode_payloads(_t(spark, data_dir, "weather_payloads"))
     rows = payload_daily.payload_daily_rows(decoded, _t(spark, data_dir, "locations"), run_date)
-    return _fail_if_empty(payload_daily.dry_run_preview(rows), "dry run")
+    preview = payload_daily.dry_run_preview(rows)
+    shown = preview.collect()
+    if not shown:
+        raise EmptyRunError("dry run: no daily row results")
+    # The preview is at most three rows; keep them rather than recompute the transform.
+    return spark.createDataFrame(shown, preview.schema)
 
 
 def select_locations(spark: SparkSession, data_dir: str) -> DataFrame:
