@@ -122,3 +122,21 @@ def test_fit_on_handmade_points(spark):
     assert math.isclose(fit["line"].slope, 2.0) and math.isclose(fit["line"].intercept, 1.0)
     assert math.isclose(fit["line"].r2, 1.0)
     assert fit["flat"].slope == 0.0 and fit["flat"].r2 is None
+
+
+def test_scope_options(spark):
+    from pluvial import schemas
+    # Made-up facts for two brands over forty days.
+    facts = [(b, "search", "c", AS_OF - dt.timedelta(days=k), None, None, None, 1, NOW)
+             for b in ("Acme", "acme") for k in range(40)]
+    current = spark.createDataFrame(facts, schemas.CHANNEL_DAILY)
+
+    def days(**kw):
+        return sorted({(r.brand, r.date) for r in channels.channel_scope(current, AS_OF, **kw).collect()})
+
+    week = days()
+    assert len(week) == 14 and min(d for _, d in week) == AS_OF - dt.timedelta(days=6)
+    assert {b for b, _ in days(brand="Acme")} == {"Acme"}
+    assert len(days(brand="Acme", last_days=30)) == 30
+    custom = days(brand="acme", start=dt.date(2026, 5, 1), end=dt.date(2026, 5, 3))
+    assert custom == [("acme", dt.date(2026, 5, d)) for d in (1, 2, 3)]
