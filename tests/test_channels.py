@@ -140,3 +140,22 @@ def test_scope_options(spark):
     assert len(days(brand="Acme", last_days=30)) == 30
     custom = days(brand="acme", start=dt.date(2026, 5, 1), end=dt.date(2026, 5, 3))
     assert custom == [("acme", dt.date(2026, 5, d)) for d in (1, 2, 3)]
+
+
+def test_focus_signal_directions(spark):
+    base = spark.createDataFrame([
+        ("A", "search", "conversions", 120.0, 100.0, 20.0),
+        ("A", "search", "cost_per_conversion", 8.0, 10.0, -20.0),
+        ("A", "social", "cost_per_conversion", 15.0, 10.0, 50.0),
+        ("B", "email", "conversions", 10.0, 10.0, 0.0),
+        ("C", "video", "conversions", 50.0, 100.0, -50.0),
+        ("C", "web", "conversions", 300.0, 100.0, 200.0),
+        ("D", "display", "conversions", 1.0, None, None),
+    ], "brand string, channel string, metric string, current_value double, baseline double, deviation_pct double")
+    fresh = spark.createDataFrame([
+        ("A", "search", "fresh"), ("A", "social", "fresh"), ("B", "email", "fresh"),
+        ("C", "video", "fresh"), ("C", "web", "stale"), ("D", "display", "fresh"),
+    ], "brand string, channel string, status string")
+    got = {r.brand: (r.channel, r.metric, r.direction) for r in channels.focus_signal(base, fresh).collect()}
+    assert got == {"A": ("social", "cost_per_conversion", "under"), "B": ("email", "conversions", "flat"),
+                   "C": ("video", "conversions", "under")}
