@@ -159,3 +159,27 @@ def test_focus_signal_directions(spark):
     got = {r.brand: (r.channel, r.metric, r.direction) for r in channels.focus_signal(base, fresh).collect()}
     assert got == {"A": ("social", "cost_per_conversion", "under"), "B": ("email", "conversions", "flat"),
                    "C": ("video", "conversions", "under")}
+
+
+def test_connector_outage_runs(spark):
+    from pluvial import schemas
+
+    def at(h):
+        return NOW - dt.timedelta(hours=h)
+
+    # Made-up sync reports with invented error messages.
+    syncs = spark.createDataFrame([
+        (1, "b", "never", at(30), False, None, "auth"),
+        (2, "b", "never", at(20), False, None, "auth"),
+        (3, "b", "again", at(50), False, None, "old"),
+        (4, "b", "again", at(40), True, 10, None),
+        (5, "b", "again", at(30), False, None, "quota"),
+        (6, "b", "again", at(10), False, None, "timeout"),
+        (7, "b", "again", at(10), False, None, "timeout"),
+        (8, "b", "again", at(10), False, None, "denied"),
+        (9, "b", "fine", at(5), True, 3, None),
+    ], schemas.CHANNEL_SYNCS)
+    got = {r.channel: (r.outage_start, r.failures, r.last_error) for r in channels.connector_outages(syncs).collect()}
+    naive = {k: (v[0].replace(tzinfo=None), v[1], v[2]) for k, v in got.items()}
+    assert naive == {"never": (at(30).replace(tzinfo=None), 2, "auth"),
+                     "again": (at(30).replace(tzinfo=None), 3, "denied")}
