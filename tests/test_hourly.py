@@ -106,3 +106,15 @@ def test_broken_readings_do_not_fail_the_rollup(spark):
     scored = daily.scored_daily(h, locs, AS_OF).collect()
     assert [r.date for r in scored] == [dt.date(2026, 5, 1)]
     assert [r.date for r in loads.hourly_daily_rows(h, locs, AS_OF).collect()] == [dt.date(2026, 5, 1)]
+
+
+def test_late_reading_boundaries(spark):
+    # 2026-05-01T10:00 Asia/Kolkata is 04:30 UTC.
+    hour = dt.datetime(2026, 5, 1, 4, 30, tzinfo=dt.timezone.utc)
+    rows = [("A", "2026-05-01T10:00", 1.0, 0.0, 0.0, 0.0, hour + dt.timedelta(hours=24)),
+            ("A", "2026-05-01T10:00", 1.0, 0.0, 0.0, 0.0, hour + dt.timedelta(hours=30)),
+            ("A", "2026-05-01T10:00", 1.0, 0.0, 0.0, 0.0, hour - dt.timedelta(hours=48)),
+            ("B", "2026-05-01T10:00", 1.0, 0.0, 0.0, 0.0, hour + dt.timedelta(hours=2))]
+    got = {r.city: (r.late_readings, r.max_delay_hours)
+           for r in hourly.late_readings(spark.createDataFrame(rows, schemas.HOURLY_READINGS)).collect()}
+    assert got == {"A": (1, 30.0)}
