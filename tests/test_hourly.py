@@ -118,3 +118,13 @@ def test_late_reading_boundaries(spark):
     got = {r.city: (r.late_readings, r.max_delay_hours)
            for r in hourly.late_readings(spark.createDataFrame(rows, schemas.HOURLY_READINGS)).collect()}
     assert got == {"A": (1, 30.0)}
+
+
+def test_missing_city_days_gaps(spark):
+    ts = dt.datetime(2026, 5, 30, 1)
+    rows = [("A", "2026-05-26T05:00", 1.0, 0.0, 0.0, 0.0, ts), ("A", "2026-05-28T05:00", None, None, None, None, ts),
+            ("Ghost", "2026-05-20T05:00", 1.0, 0.0, 0.0, 0.0, ts), ("Late", "2026-06-02T00:00", 1.0, 0.0, 0.0, 0.0, ts)]
+    locs = spark.createDataFrame([("A", 1.0, 2.0), ("Late", 1.0, 2.0), ("Quiet", 1.0, 2.0)], schemas.LOCATIONS)
+    got = sorted((r.city, r.date) for r in hourly.missing_city_days(
+        spark.createDataFrame(rows, schemas.HOURLY_READINGS), locs, AS_OF).collect())
+    assert got == [("A", dt.date(2026, 5, 27)), ("A", dt.date(2026, 5, 29)), ("A", dt.date(2026, 5, 30))]
