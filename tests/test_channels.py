@@ -183,3 +183,26 @@ def test_connector_outage_runs(spark):
     naive = {k: (v[0].replace(tzinfo=None), v[1], v[2]) for k, v in got.items()}
     assert naive == {"never": (at(30).replace(tzinfo=None), 2, "auth"),
                      "again": (at(30).replace(tzinfo=None), 3, "denied")}
+
+
+def test_six_week_high_and_paid_ratio(spark):
+    from decimal import Decimal
+    from pluvial import schemas
+
+    def fact(brand, channel, days_back, spend, conv):
+        return (brand, channel, "c", AS_OF - dt.timedelta(days=days_back),
+                None if spend is None else Decimal(spend), None, None, conv, NOW)
+
+    # Made-up facts: "tie" equals its earlier best week, "drop" falls below it, "gap" skips weeks.
+    facts = [fact("b", "tie", 0, "10", 5), fact("b", "tie", 14, "10", 5),
+             fact("b", "drop", 0, "30", 3), fact("b", "drop", 35, "10", 9),
+             fact("b", "gap", 40, None, 2), fact("b", "zero", 1, "5", 0), fact("b", "email", 2, None, 50)]
+    current = spark.createDataFrame(facts, schemas.CHANNEL_DAILY)
+    high = {r.channel: (r.this_week, r.six_week_max, r.is_six_week_high)
+            for r in channels.six_week_high(current, AS_OF).collect()}
+    assert high == {"tie": (5, 5, True), "drop": (3, 9, False), "gap": (0, 2, False), "zero": (0, 0, True),
+                    "email": (50, 50, True)}
+    ratio = {r.channel: (r.channel_cpc, r.brand_paid_cpc, r.ratio) for r in channels.paid_cost_ratio(current, AS_OF).collect()}
+    assert set(ratio) == {"tie", "drop", "zero"}
+    assert ratio["tie"] == (2.0, 45.0 / 8.0, 2.0 / (45.0 / 8.0))
+    assert ratio["zero"] == (None, 45.0 / 8.0, None)
