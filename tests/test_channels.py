@@ -206,3 +206,19 @@ def test_six_week_high_and_paid_ratio(spark):
     assert set(ratio) == {"tie", "drop", "zero"}
     assert ratio["tie"] == (2.0, 45.0 / 8.0, 2.0 / (45.0 / 8.0))
     assert ratio["zero"] == (None, 45.0 / 8.0, None)
+
+
+def test_brand_market_weather_counts_markets_without_weather(spark):
+    from pluvial import schemas
+    facts = [("b", "search", city, AS_OF - dt.timedelta(days=1), None, None, None, 1, NOW) for city in ("wet", "dry")]
+    facts += [("n", "search", "nowhere", AS_OF, None, None, None, 1, NOW)]
+    weather = []
+    for k, (score, rainy) in enumerate([(2.13, True), (7.0, False)]):
+        day = AS_OF - dt.timedelta(days=k)
+        weather.append(("wet", day, 1.0, 2.0, 20.0, 10.0, 15.0, 5.0, 0.0, 50.0, "Mild", rainy, score, day))
+    weather.append(("dry", AS_OF - dt.timedelta(days=9), 1.0, 2.0, 20.0, 10.0, 15.0, 0.0, 0.0, 50.0, "Mild", False, 9.0,
+                    AS_OF))
+    got = {r.brand: (r.markets, r.city_days, r.rainy_city_days, r.avg_score) for r in campaign.brand_market_weather(
+        spark.createDataFrame(facts, schemas.CHANNEL_DAILY), spark.createDataFrame(weather, schemas.WEATHER_DAILY),
+        AS_OF).collect()}
+    assert got == {"b": (2, 2, 1, 4.57), "n": (1, 0, 0, None)}
