@@ -222,3 +222,18 @@ def test_brand_market_weather_counts_markets_without_weather(spark):
         spark.createDataFrame(facts, schemas.CHANNEL_DAILY), spark.createDataFrame(weather, schemas.WEATHER_DAILY),
         AS_OF).collect()}
     assert got == {"b": (2, 2, 1, 4.57), "n": (1, 0, 0, None)}
+
+
+def test_rain_lift_handmade(spark):
+    from pluvial import schemas
+    d1, d2, d3 = AS_OF, AS_OF - dt.timedelta(days=1), AS_OF - dt.timedelta(days=2)
+    weather = [(c, d, 1.0, 2.0, 20.0, 10.0, 15.0, 5.0, 0.0, 50.0, "Mild", rainy, 5.0, d)
+               for c, d, rainy in (("x", d1, True), ("x", d2, False), ("x", d3, False))]
+    facts = [("b", "up", "x", d1, None, None, None, 30, NOW), ("b", "up", "x", d2, None, None, None, 10, NOW),
+             ("b", "up", "x", d3, None, None, None, 20, NOW), ("b", "up", "y", d1, None, None, None, 99, NOW),
+             ("b", "zero", "x", d1, None, None, None, 4, NOW), ("b", "zero", "x", d2, None, None, None, 0, NOW),
+             ("b", "none", "x", d1, None, None, None, None, NOW)]
+    got = {r.channel: (r.rainy_days, r.dry_days, r.rainy_mean, r.dry_mean, r.lift_pct)
+           for r in campaign.rain_conversion_lift(spark.createDataFrame(facts, schemas.CHANNEL_DAILY),
+                                                  spark.createDataFrame(weather, schemas.WEATHER_DAILY)).collect()}
+    assert got == {"up": (1, 2, 30.0, 15.0, 100.0), "zero": (1, 1, 4.0, 0.0, None)}
