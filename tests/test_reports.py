@@ -185,3 +185,12 @@ def test_reports_survive_absurd_stored_values(spark):
     assert summary[0].avg_marketing_score == 6.0 and summary[0].total_rain_mm == 1e20
     assert len(reports.rain_impact(df).collect()) == 1
     assert len(reports.rolling_score(df).collect()) == 2
+
+
+def test_revision_drift_exact_half(spark):
+    d, e = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
+    r1, r2 = dt.date(2026, 5, 3), dt.date(2026, 5, 4)
+    rows = [("A", d, 5.0, r1), ("A", d, 5.03, r2), ("A", e, 1.0, r1), ("A", e, 1.0, r1), ("A", e, 1.0, r2),
+            ("B", d, 3.0, r1)]
+    got = [(r.city, r.dates, r.mean_abs_change) for r in stored.revision_drift(_daily(spark, rows)).collect()]
+    assert got == [("A", 2, 0.02)]
