@@ -194,3 +194,12 @@ def test_revision_drift_exact_half(spark):
             ("B", d, 3.0, r1)]
     got = [(r.city, r.dates, r.mean_abs_change) for r in stored.revision_drift(_daily(spark, rows)).collect()]
     assert got == [("A", 2, 0.02)]
+
+
+def test_duplicate_keys_separate_repeats_from_restatements(spark):
+    d = dt.date(2026, 5, 1)
+    r1, r2 = dt.date(2026, 5, 3), dt.date(2026, 5, 4)
+    rows = [("A", d, 5.0, r1), ("A", d, 5.0, r1), ("A", d, 6.0, r2), ("B", d, 1.0, r1)]
+    got = [(r.city, r.copies, r.loads, r.identical_repeats, r.score_min, r.score_max)
+           for r in stored.duplicate_daily_keys(_daily(spark, rows)).collect()]
+    assert got == [("A", 3, 2, 1, 5.0, 6.0)]
