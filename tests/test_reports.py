@@ -203,3 +203,13 @@ def test_duplicate_keys_separate_repeats_from_restatements(spark):
     got = [(r.city, r.copies, r.loads, r.identical_repeats, r.score_min, r.score_max)
            for r in stored.duplicate_daily_keys(_daily(spark, rows)).collect()]
     assert got == [("A", 3, 2, 1, 5.0, 6.0)]
+
+
+def test_weather_freshness_lists_every_registry_city(spark):
+    from pluvial import schemas
+    rows = [("A", dt.date(2026, 5, 28), 5.0, dt.date(2026, 5, 27)), ("A", dt.date(2026, 5, 29), 5.0, dt.date(2026, 5, 26)),
+            ("Ghost", dt.date(2026, 5, 29), 5.0, dt.date(2026, 5, 29))]
+    locs = spark.createDataFrame([("A", 1.0, 2.0), ("B", 1.0, 2.0)], schemas.LOCATIONS)
+    got = {r.city: (r.last_date, r.last_run_date, r.lag_days)
+           for r in stored.weather_freshness(_daily(spark, rows), locs, AS_OF).collect()}
+    assert got == {"A": (dt.date(2026, 5, 29), dt.date(2026, 5, 27), 3), "B": (None, None, None)}
