@@ -213,3 +213,13 @@ def test_weather_freshness_lists_every_registry_city(spark):
     got = {r.city: (r.last_date, r.last_run_date, r.lag_days)
            for r in stored.weather_freshness(_daily(spark, rows), locs, AS_OF).collect()}
     assert got == {"A": (dt.date(2026, 5, 29), dt.date(2026, 5, 27), 3), "B": (None, None, None)}
+
+
+def test_score_audit_flags_wrong_rows(spark):
+    d = dt.date(2026, 5, 1)
+    # _daily rows have mean 15.0, rain 0.0, wind 0.0: Mild, dry, score 6.0.
+    df = _daily(spark, [("ok", d, 6.0, d), ("bad", d, 9.0, d)])
+    df = df.withColumn("feels_like_category", F.when(F.col("city") == "bad", "Hot").otherwise(F.col("feels_like_category")))
+    got = [(r.city, r.feels_like_category, r.weather_marketing_score, r.expected_category, r.expected_rainy,
+            r.expected_score) for r in stored.score_audit(df).collect()]
+    assert got == [("bad", "Hot", 9.0, "Mild", False, 6.0)]
