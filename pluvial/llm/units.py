@@ -12,16 +12,16 @@ import functools
 import os
 import re
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 
-#: White space and the text after it. Python counts the separators 1C to 1F as
+#: White space and the text after it. A word in front of a comma or full stop
+#: ends there, as it does for the tokenizers. Python counts the separators 1C to 1F as
 #: white space, the tokenizers do not; here they belong to the text.
-PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Text put between words to encode many in one call; it becomes one known id.
-BREAK = "<|endoftext|>"
-#: Words remembered per worker, about 250 bytes each.
-REMEMBERED = 400_000
+PART = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?=[.,])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+#: Words remembered per worker, about 160 bytes each.
+REMEMBERED = 900_000
 #: Longer parts are encoded each time, so the memory stays bounded.
 LONGEST = 64
 
@@ -40,7 +40,7 @@ class PartEncoder:
     """Encode texts to little-endian 32-bit ids through a memory of parts.
 
     ``encode_parts`` turns a list of distinct parts into their ids' bytes.
-    The memory is emptied when full, which costs time but never changes ids.
+    When the memory is full, the later half is forgotten: common words come early.
     """
 
     def __init__(self, encode_parts: Callable[[list[str]], Sequence[bytes]]):
@@ -51,7 +51,7 @@ class PartEncoder:
         split = [PART.findall(text) for text in texts]
         wanted = set().union(*split)
         if len(self.memory) + len(wanted) > REMEMBERED:
-            self.memory = {}
+            self.memory = dict(islice(self.memory.items(), REMEMBERED // 2))
         new = list(wanted.difference(self.memory))
         found = dict(zip(new, self.encode_parts(new), strict=True))
         large = [part for part in new if len(part) > LONGEST]
@@ -62,7 +62,7 @@ class PartEncoder:
         return ids
 
 
-def batches(texts: Sequence[str | None], chars: int = 4_000_000) -> list[list[str]]:
+def batches(texts: Sequence[str | None], chars: int = 2_000_000) -> list[list[str]]:
     """Cut texts into lists of about ``chars`` characters; null counts as empty."""
     out: list[list[str]] = []
     size = chars
@@ -75,6 +75,15 @@ def batches(texts: Sequence[str | None], chars: int = 4_000_000) -> list[list[st
     return out
 
 
+def follows_on(part: str) -> bool:
+    """Whether a part begins with white space and ends without, so that others may stand on both sides.
+
+    Parts that could complete a special token with a neighbour don't count.
+    """
+    return (part[0].isspace() and not "\x1c" <= part[0] <= "\x1f" and not part[-1].isspace()
+            and "<|" not in part and "|>" not in part and part[-1] != "<")
+
+
 @functools.lru_cache(maxsize=2)
 def library_encoder(definition: str) -> PartEncoder:
     """A part encoder over the tokenizer that a JSON ``definition`` describes.
@@ -89,27 +98,22 @@ def library_encoder(definition: str) -> PartEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    break_id = tokenizer.token_to_id(BREAK)
-
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def encode_parts(parts: list[str]) -> list[bytes]:
-        # A text holding part of a special token could form one with its neighbours.
-        alone = {i for i, part in enumerate(parts) if "<|" in part or "|>" in part or part[-1:] == "<"}
-        joined = [part for i, part in enumerate(parts) if i not in alone]
-        encoded: list[bytes] = []
-        for first in range(0, len(joined), 20_000):
-            some = joined[first:first + 20_000]
-            ids = ids_of(BREAK.join(some))
-            ends = [*(np.flatnonzero(ids == break_id) * 4).tolist(), 4 * len(ids)]
-            raw, start = ids.tobytes(), 0
-            if len(ends) != len(some):
-                raise ValueError("the tokenizer has no special token to keep words apart")
-            for end in ends:
-                encoded.append(raw[start:end])
-                start = end + 4
-        rest = iter(encoded)
-        return [ids_of(part).tobytes() if i in alone else next(rest) for i, part in enumerate(parts)]
+        found: dict[str, bytes] = {}
+        joined = [part for part in parts if follows_on(part)]
+        for first in range(0, len(joined), 2_000):
+            some = joined[first:first + 2_000]
+            encoding = tokenizer.encode("".join(some), add_special_tokens=False)
+            # A token belongs to the part in which it ends.
+            ends = np.cumsum([len(part) for part in some])
+            last = np.fromiter((end for _, end in encoding.offsets), np.int64, len(encoding))
+            cuts = np.searchsorted(last, ends, side="right") * 4
+            raw, start = np.array(encoding.ids, dtype="<u4").tobytes(), 0
+            for part, end in zip(some, cuts.tolist(), strict=True):
+                found[part] = raw[start:end]
+                start = end
+        return [found[part] if part in found else np.array(
+            tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes() for part in parts]
 
     return PartEncoder(encode_parts)
