@@ -88,11 +88,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dropped. Rows equal in ``doc_id`` and ``text`` are treated alike.
     """
     columns = docs.columns
-    chunked = docs.select("*", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"),
-                          chunks_of(F.coalesce(F.col("text"), F.lit(""))).alias("_chunks"))
+    known = docs.select("*", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
+    chunked = known.where(F.length("text") >= SHORTEST).select(
+        "doc_id", "_id", "_check", F.posexplode(chunks_of(F.col("text"))).alias("_at", "_chunk"))
     body = F.btrim(F.col("_chunk.text"), F.lit(" \t\r\n"))
-    passages = (chunked.select("doc_id", "_id", "_check", F.posexplode("_chunks").alias("_at", "_chunk"))
-                .select("doc_id", "_id", "_check", "_at", body.alias("_body"), F.col("_chunk.lines").alias("_n"))
+    passages = (chunked.select("doc_id", "_id", "_check", "_at", body.alias("_body"), F.col("_chunk.lines").alias("_n"))
                 .where(((F.col("_n") > 1) & (F.length("_body") >= SHORTEST)) | (F.length("_body") >= LONG_LINE))
                 .withColumn("_digest", F.unhex(F.md5(F.col("_body").cast("binary")))))
     # Grouping by the text itself compares bytes; the digest stands for it afterwards.
@@ -105,9 +105,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                .groupBy("_id", "_check")
                .agg(F.collect_set("_at").alias("_removed"),
                     F.array_sort(F.collect_set("_first.doc_id")).alias("first_doc_ids")))
-    joined = chunked.join(removed, ["_id", "_check"], "left")
+    # Only texts that lose something are cut again, after the join.
+    joined = known.join(removed, ["_id", "_check"], "left")
     gone = F.coalesce("_removed", F.array().cast("array<int>"))
-    kept = F.filter("_chunks", lambda _, i: ~F.array_contains(gone, i))
+    kept = F.filter(chunks_of(F.col("text")), lambda _, i: ~F.array_contains(F.col("_removed"), i))
     text = F.when(F.size(gone) == 0, F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda chunk: chunk["text"]), ""))
     return (joined.withColumn("_new", text)
