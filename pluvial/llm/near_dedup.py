@@ -240,7 +240,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         sets = [shingles(t, words) for t in texts]
         return pd.DataFrame({"node": [node_of(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    wanted = meeting.select("doc_id").distinct()
+    # The wanted ids grow with the corpus: they are never broadcast, however few there are.
+    wanted = meeting.select("doc_id").distinct().hint("merge")
     sets = source.join(wanted, "doc_id", "left_semi").select(full_set("text").alias("s")).select("s.*")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
