@@ -87,8 +87,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed. Null texts stay null and a text may become empty; no document is
     dropped. Rows equal in ``doc_id`` and ``text`` are treated alike.
     """
-    columns = docs.columns
-    known = docs.select("*", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
+    columns = [c for c in docs.columns if c not in ("removed_chunks", "removed_chars", "first_doc_ids")]
+    known = docs.select(F.struct(*[c for c in columns if c != "text"]).alias("_doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
     chunked = known.where(F.length("text") >= SHORTEST).select(
         "doc_id", "_id", "_check", F.posexplode(chunks_of(F.col("text"))).alias("_at", "_chunk"))
     body = F.btrim(F.col("_chunk.text"), F.lit(" \t\r\n"))
@@ -112,7 +112,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.when(F.size(gone) == 0, F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda chunk: chunk["text"]), ""))
     return (joined.withColumn("_new", text)
-            .select(*[F.col("_new").alias("text") if c == "text" else F.col(c) for c in columns],
+            .select(*[F.col("_new").alias("text") if c == "text" else F.col("_doc").getField(c).alias(c) for c in columns],
                     F.size(gone).alias("removed_chunks"),
                     F.coalesce(F.length("text") - F.length("_new"), F.lit(0)).alias("removed_chars"),
                     F.coalesce("first_doc_ids", F.array()).alias("first_doc_ids")))

@@ -17,9 +17,10 @@ from itertools import islice
 import numpy as np
 
 #: White space and the text after it. A word in front of a comma or full stop
-#: ends there, as it does for the tokenizers. Python counts the separators 1C to 1F as
-#: white space, the tokenizers do not; here they belong to the text.
-PART = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?=[.,])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+#: ends there, as it does for the tokenizers, unless it ends in U+0130, whose
+#: lower case ends in a mark. Python counts the separators 1C to 1F as white
+#: space, the tokenizers do not; here they belong to the text.
+PART = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?<!\u0130)(?=[.,])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
 #: Words remembered per worker, about 160 bytes each.
 REMEMBERED = 900_000
 #: Longer parts are encoded each time, so the memory stays bounded.
