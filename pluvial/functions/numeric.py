@@ -34,18 +34,14 @@ def round2(col: Column) -> Column:
     return F.regexp_replace(F.format_number(col, 2), ",", "").cast("double")
 
 
-# Largest magnitude summed in decimal; beyond it (never a real reading) the sum is a double sum.
-EXACT_LIMIT = 1e21
+# Readings of this magnitude or more are no measurements; they count as missing and are
+# reported by ``hourly.broken_readings``.
+READING_LIMIT = 1e15
 
 
 def exact_sum(col: Column) -> Column:
-    """Aggregate: order-independent sum of a double column, as a double.
-
-    Values are summed in decimal; a group holding a value too large for
-    the decimal type falls back to a double sum instead of failing the job.
-    """
-    fits = F.coalesce(F.max(F.abs(col)) < F.lit(EXACT_LIMIT), F.lit(True))
-    return F.when(fits, F.sum(col.try_cast(READING_DECIMAL)).cast("double")).otherwise(F.sum(col))
+    """Aggregate: order-independent sum of readings, taken in decimal, as a double."""
+    return F.sum(col.try_cast(READING_DECIMAL)).cast("double")
 
 
 def exact_mean(col: Column) -> Column:
@@ -58,34 +54,22 @@ def half_up_round(col: Column, places: int) -> Column:
     return F.round(col, places).cast("double")
 
 
-# Largest magnitude a report reads as a 2-dp decimal; larger (never real) values are
-# aggregated as doubles rather than failing the job.
-REPORT_LIMIT = 1e15
-
-
-def _report_fits(col: Column) -> Column:
-    return F.coalesce(F.max(F.abs(col)) < F.lit(REPORT_LIMIT), F.lit(True))
-
-
 def half_up_mean(col: Column, places: int) -> Column:
     """Aggregate: mean of 2-dp values computed in decimal, rounded half up.
 
-    The quotient carries at least 12 decimals, so the rounding is exact for
+    A value that the stored type can't hold is neither summed nor counted. The
+    quotient carries at least 12 decimals, so the rounding is exact for
     any group of fewer than ten billion values.
     """
-    total = F.sum(col.try_cast(REPORT_DECIMAL))
-    count = F.count(col).cast("decimal(20,0)")
-    exact = half_up_round(F.try_divide(total, count), places)
-    return F.when(_report_fits(col), exact).otherwise(F.round(F.avg(col), places))
+    value = col.try_cast(REPORT_DECIMAL)
+    return half_up_round(F.try_divide(F.sum(value), F.count(value).cast("decimal(20,0)")), places)
 
 
 def half_up_sum(col: Column, places: int) -> Column:
     """Aggregate: sum of 2-dp values in decimal, rounded half up."""
-    exact = half_up_round(F.sum(col.try_cast(REPORT_DECIMAL)), places)
-    return F.when(_report_fits(col), exact).otherwise(F.round(F.sum(col), places))
+    return half_up_round(F.sum(col.try_cast(REPORT_DECIMAL)), places)
 
 
 def half_up_max(col: Column, places: int) -> Column:
     """Aggregate: max of 2-dp values, rounded half up."""
-    exact = half_up_round(F.max(col.try_cast(REPORT_DECIMAL)), places)
-    return F.when(_report_fits(col), exact).otherwise(F.round(F.max(col), places))
+    return half_up_round(F.max(col.try_cast(REPORT_DECIMAL)), places)

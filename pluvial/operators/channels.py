@@ -57,7 +57,9 @@ def _weeks(facts: DataFrame, as_of: dt.date, weeks: int) -> DataFrame:
 def channel_scope(current: DataFrame, as_of: dt.date, brand: str | None = None, last_days: int | None = 7,
                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Current rows of one brand (or all) for the last N days or a custom range."""
-    if start is None or end is None:
+    if (start is None) != (end is None):
+        raise ValueError("a custom range needs both a start and an end")
+    if start is None:
         start, end = as_of - dt.timedelta(days=last_days - 1), as_of
     rows = current.where(F.col("date").between(F.lit(start), F.lit(end)))
     if brand is not None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvial import schemas
-from pluvial.functions.numeric import exact_mean, exact_sum, round2
+from pluvial.functions.numeric import READING_LIMIT, exact_mean, exact_sum, round2
 from pluvial.functions.weather import feels_like_category, is_rainy, marketing_score
 
 DAILY_MEASURES = [
@@ -38,8 +38,8 @@ def with_local_day(hourly: DataFrame) -> DataFrame:
 
 
 def clean_readings(hourly: DataFrame) -> DataFrame:
-    """NaN is not a measurement: read it as a missing reading."""
-    return hourly.withColumns({m: F.nanvl(F.col(m), F.lit(None).cast("double"))
+    """NaN and values beyond ``READING_LIMIT`` are no measurements: read them as missing."""
+    return hourly.withColumns({m: F.when(F.abs(F.col(m)) < READING_LIMIT, F.col(m))
                                for m in schemas.MEASURES if m in hourly.columns})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pluvial import schemas
 from pluvial.functions import duckdb_sql as q
-from pluvial.functions.numeric import exact_sum, round2
+from pluvial.functions.numeric import READING_LIMIT, exact_sum, round2
 from pluvial.operators.daily import clean_readings, local_day, with_local_day
 
 # Local readings are Asia/Kolkata wall-clock times, a fixed UTC+05:30 offset.
@@ -26,6 +26,17 @@ LOCAL_UTC_OFFSET = "+05:30"
 LATE_AFTER_HOURS = 24.0
 
 
+def broken_readings(hourly: DataFrame) -> DataFrame:
+    """Readings that daily rows can't use: a time without a calendar day, or a value that is no measurement.
+
+    ``broken`` lists the columns at fault.
+    """
+    faults = [F.when(local_day(F.col("time")).isNull(), F.lit("time"))]
+    faults += [F.when(~(F.abs(F.col(m)) < READING_LIMIT), F.lit(m)) for m in schemas.MEASURES]
+    return (hourly.withColumn("broken", F.array_compact(F.array(*faults))).where(F.size("broken") > 0)
+            .select("city", "time", *schemas.MEASURES, "fetched_at", "broken"))
+
+
 def incomplete_days(hourly: DataFrame) -> DataFrame:
     """City-days with readings but no temperature: what the daily table drops."""
     return (with_local_day(clean_readings(hourly))

@@ -26,7 +26,7 @@ def refresh_dashboard(spark: SparkSession, facts: DataFrame, syncs: DataFrame, t
     """Write every dashboard view under ``target``; returns (view, path, rows, refreshed_at)."""
     target = target.rstrip("/")
     current_path = f"{target}/current_facts"
-    (channels.current_facts(facts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (channels.current_facts(facts).hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(current_path))
     current = spark.read.schema(schemas.CHANNEL_DAILY).parquet(current_path).select(schemas.CHANNEL_DAILY_COLUMNS)
     summary = channels.channel_summary(channels.channel_scope(current, as_of))

@@ -115,6 +115,10 @@ def weather_daily_from_hourly(spark: SparkSession, data_dir: str, run_date: dt.d
                                   run_date)
 
 
+def broken_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly.broken_readings(_t(spark, data_dir, "hourly_readings"))
+
+
 def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_ops.incomplete_days(_t(spark, data_dir, "hourly_readings"))
 
@@ -214,8 +218,8 @@ def _current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_scope(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY, brand: str | None = None,
-                  last_days: int = 7) -> DataFrame:
-    return channels.channel_scope(_current_facts(spark, data_dir), as_of, brand, last_days)
+                  last_days: int = 7, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    return channels.channel_scope(_current_facts(spark, data_dir), as_of, brand, last_days, start, end)
 
 
 def channel_summary(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
@@ -323,7 +327,7 @@ def fetch_payloads(spark: SparkSession, data_dir: str, tasks: int = 8) -> DataFr
     """
     plan = selection_src.request_plan(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"))
     requests = fetch_src.attach_landed(plan, _t(spark, data_dir, "weather_payloads"))
-    return fetch_src.fetch_payloads(requests, fetch_src.ReplayTransport(), tasks=tasks)
+    return fetch_src.fetch_payloads(requests, fetch_src.ReplayTransport(), tasks=tasks, waits=(0.0,))
 
 
 def selection_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

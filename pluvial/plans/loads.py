@@ -84,18 +84,35 @@ def latest_per_key(batch: DataFrame) -> DataFrame:
             .select(schemas.WEATHER_DAILY_COLUMNS))
 
 
+def payload_set_id(payloads: DataFrame, run_date: dt.date) -> str:
+    """A name for a run day and a set of payloads, the same for the same payloads."""
+    ids = payloads.select("payload_id", "fetched_at").distinct()
+    row = ids.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("payload_id", "fetched_at")).alias("x")).first()
+    return f"{run_date.isoformat()}-{row['n']}-{(row['x'] or 0) % (1 << 64):016x}"
+
+
+def staged_once(spark: SparkSession, payloads: DataFrame, locations: DataFrame, run_date: dt.date,
+                work: str) -> DataFrame:
+    """The run's rows, latest fetch per key; decoded unless an earlier attempt finished all outputs.
+
+    An attempt without a daily row fails and leaves no mark, so a retry fails too.
+    """
+    if not tables.finished(spark, f"{work}/staged"):
+        stage_payload_batch(spark, payloads, locations, run_date, work)
+        spark.range(1).write.mode("overwrite").parquet(f"{work}/staged")
+    return latest_per_key(spark.read.parquet(f"{work}/batch"))
+
+
 def scheduled_upsert(spark: SparkSession, payloads: DataFrame, locations: DataFrame, target: str,
                      run_date: dt.date, run_id: str | None = None) -> str:
     """Idempotent scheduled load: merge the latest payload row per key into ``target``.
 
     ``run_id`` names the run's progress folder; rerunning with the same id
-    resumes an interrupted run. Returns the run id.
+    resumes an interrupted run. By default it stands for the day and the
+    payloads, so that later payloads of the same day are a new run. Returns the run id.
     """
-    run_id = run_id or f"upsert-{run_date.isoformat()}"
-    work = f"{target.rstrip('/')}/_loads/{run_id}/payloads"
-    if not tables.finished(spark, f"{work}/batch"):
-        stage_payload_batch(spark, payloads, locations, run_date, work)
-    batch = latest_per_key(spark.read.parquet(f"{work}/batch"))
+    run_id = run_id or f"upsert-{payload_set_id(payloads, run_date)}"
+    batch = staged_once(spark, payloads, locations, run_date, f"{target.rstrip('/')}/_loads/{run_id}/payloads")
     tables.upsert_daily(spark, batch, target, run_id)
     return run_id
 
@@ -103,11 +120,8 @@ def scheduled_upsert(spark: SparkSession, payloads: DataFrame, locations: DataFr
 def scheduled_replace(spark: SparkSession, payloads: DataFrame, locations: DataFrame, target: str,
                       run_date: dt.date, run_id: str | None = None) -> str:
     """Reload by date: the batch replaces every stored row on the dates it covers."""
-    run_id = run_id or f"replace-{run_date.isoformat()}"
-    work = f"{target.rstrip('/')}/_loads/{run_id}/payloads"
-    if not tables.finished(spark, f"{work}/batch"):
-        stage_payload_batch(spark, payloads, locations, run_date, work)
-    batch = latest_per_key(spark.read.parquet(f"{work}/batch"))
+    run_id = run_id or f"replace-{payload_set_id(payloads, run_date)}"
+    batch = staged_once(spark, payloads, locations, run_date, f"{target.rstrip('/')}/_loads/{run_id}/payloads")
     tables.replace_date_range(spark, batch, target, run_id)
     return run_id
 
@@ -136,7 +150,7 @@ def channel_daily_merge(spark: SparkSession, facts: DataFrame, target: str) -> D
     the same rows.
     """
     current = channels.current_facts(facts)
-    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (current.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(target))
     return spark.read.schema(schemas.CHANNEL_DAILY).parquet(target).select(schemas.CHANNEL_DAILY_COLUMNS)
 

@@ -18,12 +18,10 @@ bad_value      a measure that is neither absent, null nor an array of
 short_array    a measure array shorter than ``time``
 =============  ===========================================================
 
-Decoding is done with ``from_json`` against string-typed fields, which
-hands back the raw JSON text of each value. The raw text is checked with
-linear regular expressions (quotes or letters in a measure array mean a
-non-number) before it is parsed as ``array<double>``, so a quoted reading
-cannot slip through as a NULL. Everything stays in JVM expressions; no
-Python runs per payload.
+Bodies are parsed once, as ``variant`` values that keep JSON types apart: a
+quoted array, object or number is a string and doesn't pass. Text after the object
+makes a body unusable. Repeated payloads are removed after decoding, so that bodies are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -36,9 +34,6 @@ from pluvial import schemas
 HOURLY_VARIABLES = ",".join(schemas.MEASURES)
 NO_RESPONSE_STATUSES = ("timeout", "connection_error")
 
-_BODY = "struct<hourly:string>"
-_HOURLY = "struct<time:string," + ",".join(f"{m}:string" for m in schemas.MEASURES) + ">"
-
 PARSED_FLAGS = {
     "temperature_2m": "has_temperature",
     "precipitation": "has_precipitation",
@@ -47,65 +42,57 @@ PARSED_FLAGS = {
 }
 
 
-def _is_json_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
-
-
-def _all_strings(raw: Column) -> Column:
-    """Raw JSON text is an array whose elements are all strings."""
-    stripped = F.regexp_replace(raw, r'"[^"]*"', "")
-    return F.coalesce(raw.startswith("[") & stripped.rlike(r"^\[[\s,]*\]$"), F.lit(False))
+_NUMBERS = r"^ARRAY<(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL\(.*\))>$"
 
 
-def _numeric_array(raw: Column) -> Column:
-    """Raw JSON text is a flat array of numbers and nulls."""
-    no_nulls = F.regexp_replace(raw, r"\bnull\b", "")
-    return F.coalesce(raw.rlike(r"^\s*\[[^\[\]]*\]\s*$") & ~no_nulls.rlike(r"[^-+0-9.eE,\s\[\]]"),
-                      F.lit(False))
+def _decoded(payloads: DataFrame) -> DataFrame:
+    """Every landed row decoded, repeats included; see ``decode_payloads``."""
+    def part(path: str) -> Column:
+        return F.try_variant_get("_v", path, "variant")
 
-
-def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Decode every payload once per ``payload_id`` and say why it is unusable.
-
-    Returns the payload's metadata plus ``reason`` (NULL when accepted),
-    ``times`` and one ``array<double>`` per measure (NULL when absent or
-    null), and a ``has_*`` flag per measure. Copies of a payload id are
-    identical, so one is kept; the body is only parsed after that.
-    """
-    base = payloads.dropDuplicates(["payload_id"])
-    body = F.col("body")
-    raw = F.from_json(body, _BODY)
-    decoded = (base
-               .withColumn("_is_obj", _is_json_object(body))
-               .withColumn("_hourly", raw["hourly"])
-               .withColumn("_h", F.from_json(F.col("_hourly"), _HOURLY)))
-    time_raw = F.col("_h")["time"]
-    decoded = (decoded
-               .withColumn("_hourly_obj", _is_json_object(F.col("_hourly")))
-               .withColumn("times", F.from_json(time_raw, "array<string>"))
-               .withColumn("_time_ok", _all_strings(time_raw) & (F.size(F.col("times")) > 0)))
+    # In an array of its own, a body followed by anything else is no single element.
+    alone = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    decoded = payloads.withColumn("_v", F.when(F.col("body").rlike(r"\}\s*$"), F.try_parse_json(alone)))
+    decoded = decoded.withColumns({
+        "_is_obj": F.coalesce(F.schema_of_variant(part("$[0]")).startswith("OBJECT") & part("$[1]").isNull(),
+                              F.lit(False)),
+        "_time_kind": F.schema_of_variant(part("$[0].hourly.time")),
+        "times": F.try_variant_get("_v", "$[0].hourly.time", "array<string>"),
+        **{f"_{m}": F.schema_of_variant(part(f"$[0].hourly.{m}")) for m in schemas.MEASURES}})
     bad_value = F.lit(False)
     short = F.lit(False)
     for m in schemas.MEASURES:
-        m_raw = F.col("_h")[m]
-        present = m_raw.isNotNull()
-        decoded = decoded.withColumn(f"_{m}_ok", ~present | _numeric_array(m_raw))
-        decoded = decoded.withColumn(m, F.when(present & F.col(f"_{m}_ok"),
-                                               F.from_json(m_raw, "array<double>")))
-        decoded = decoded.withColumn(PARSED_FLAGS[m], present)
-        bad_value = bad_value | ~F.col(f"_{m}_ok")
+        kind = F.col(f"_{m}")
+        present = F.coalesce(kind != "VOID", F.lit(False))
+        numbers = F.coalesce(kind.rlike(_NUMBERS), F.lit(False))
+        decoded = decoded.withColumns({
+            m: F.when(numbers, F.try_variant_get("_v", f"$[0].hourly.{m}", "array<double>")),
+            PARSED_FLAGS[m]: present})
+        bad_value = bad_value | (present & ~numbers)
         short = short | (F.col(m).isNotNull() & (F.size(F.col(m)) < F.size(F.col("times"))))
     status = F.col("status")
+    times_ok = F.coalesce((F.col("_time_kind") == "ARRAY<STRING>") & (F.size("times") > 0)
+                          & ~F.exists("times", lambda t: t.isNull()), F.lit(False))
     reason = (F.when(status.isin(*NO_RESPONSE_STATUSES), "no_response")
               .when(status == "http_error", "http_error")
               .when(status.isNull() | (status != "ok"), "bad_status")
               .when(~F.col("_is_obj"), "bad_json")
-              .when(~F.col("_hourly_obj") | ~F.col("_time_ok"), "no_hourly")
+              .when(~times_ok, "no_hourly")
               .when(bad_value, "bad_value")
               .when(short, "short_array"))
     decoded = decoded.withColumn("reason", reason)
-    keep = [c for c in decoded.columns if not c.startswith("_") and c != "body"]
-    return decoded.select(keep)
+    return decoded.select([c for c in decoded.columns if not c.startswith("_") and c != "body"])
+
+
+def decode_payloads(payloads: DataFrame) -> DataFrame:
+    """Decode payloads and say why one is unusable; one row per ``payload_id``.
+
+    Returns the payload's metadata plus ``reason`` (NULL when accepted),
+    ``times`` and one ``array<double>`` per measure (NULL when absent or
+    null), and a ``has_*`` flag per measure. Copies of a payload id are
+    identical, so one is kept.
+    """
+    return _decoded(payloads).dropDuplicates(["payload_id"])
 
 
 def _rows_where(decoded: DataFrame, cond: Column) -> DataFrame:
@@ -129,16 +116,16 @@ def rejected_payloads(decoded: DataFrame) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One row per accepted payload: hours received and which measures arrived."""
-    return (accepted_payloads(decode_payloads(payloads))
-            .select("payload_id", "city", "fetched_at",
-                    F.size("times").cast("bigint").alias("n_times"),
-                    *PARSED_FLAGS.values()))
+    columns = ["payload_id", "city", "fetched_at", "n_times", *PARSED_FLAGS.values()]
+    slim = (_decoded(payloads).withColumn("n_times", F.size("times").cast("bigint"))
+            .select(*columns, "reason").dropDuplicates(["payload_id"]))
+    return accepted_payloads(slim).select(columns)
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Quarantine report: every unusable payload with the first reason it fails."""
-    return (rejected_payloads(decode_payloads(payloads))
-            .select("payload_id", "city", "status", "http_status", "reason"))
+    columns = ["payload_id", "city", "status", "http_status", "reason"]
+    return rejected_payloads(_decoded(payloads).select(columns).dropDuplicates(["payload_id"]))
 
 
 def explode_hourly(decoded: DataFrame, keep: tuple[str, ...] = ("payload_id", "city")) -> DataFrame:

@@ -240,7 +240,8 @@ def streamed_freshness(spark: SparkSession, paths: StreamPaths, now: dt.datetime
 # -- whole jobs over a data folder ------------------------------------------------
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, data_dir, schemas.TABLES[name], glob=f"{name}.parquet")
+    """The table as a stream, whether it is one file or a folder of files."""
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet*", schemas.TABLES[name])
 
 
 def payload_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

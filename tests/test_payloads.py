@@ -136,3 +136,18 @@ def test_run_summary_from_batch_equals_direct(spark, sf001):
     batch = payload_daily.payload_daily_rows(decoded, locs, RUN)
     assert spark_rows(payload_daily.run_summary_from_batch(decoded, locs, batch)) == spark_rows(
         payload_daily.run_summary(decoded, locs))
+
+
+def test_json_types_decide(spark):
+    # Made-up bodies: quoted arrays and objects, text after the object, escaped quotes.
+    good = '{"hourly":{"time":["a","b"],"temperature_2m":[1.5,null]}}'
+    cases = [(good, None), (good.replace("[1.5,null]", '"[24.0,1]"'), "bad_value"),
+             (good.replace("null", '"2"'), "bad_value"), (good.replace('["a","b"]', '"[\\"a\\"]"'), "no_hourly"),
+             ('{"hourly":"{\\"time\\":[\\"a\\"]}"}', "no_hourly"), (good + " tail", "bad_json"),
+             (good + "," + good, "bad_json"), ('{"hourly":{"time":["a\\"q"],"temperature_2m":[1]}}', None),
+             (good.replace(",null", ""), "short_array"), ("[]", "bad_json"), (None, "bad_json")]
+    rows = [dict(payload_id=i, city="A", status="ok", attempts=1, http_status=200, body=body)
+            for i, (body, _) in enumerate(cases)]
+    landed = spark.createDataFrame(rows, schemas.TABLES["weather_payloads"])
+    got = {r.payload_id: r.reason for r in P.decode_payloads(landed.union(landed)).collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(cases)}

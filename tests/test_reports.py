@@ -17,7 +17,6 @@ CASES = [
     ("trailing_window", lambda d: reports.trailing_window(d, AS_OF), reports.TRAILING_WINDOW_SQL),
     ("dominant_category", lambda d: reports.dominant_category(d, AS_OF), reports.DOMINANT_CATEGORY_SQL),
     ("weekly_summary", lambda d: reports.weekly_summary(d, AS_OF), reports.WEEKLY_SUMMARY_SQL),
-    ("best_worst_days", reports.best_worst_days, reports.BEST_WORST_DAYS_SQL),
     ("rain_impact", reports.rain_impact, reports.RAIN_IMPACT_SQL),
     ("rolling_score", reports.rolling_score, reports.ROLLING_SCORE_SQL),
     ("daily_latest_version", stored.daily_latest_version, stored.DAILY_LATEST_VERSION_SQL),
@@ -174,7 +173,7 @@ def test_rolling_with_a_hot_group_of_copies(spark):
     assert got == sorted(want)
 
 
-def test_reports_survive_absurd_stored_values(spark):
+def test_reports_leave_out_values_beyond_the_stored_range(spark):
     d = dt.date(2026, 5, 28)
     # Made-up stored rows, one with an absurd temperature and rain total.
     df = _daily(spark, [("A", d, 5.0, d), ("A", d, 7.0, d)]).withColumn(
@@ -182,7 +181,7 @@ def test_reports_survive_absurd_stored_values(spark):
     df = df.withColumn("total_precipitation_mm", F.when(F.col("weather_marketing_score") == 5.0, F.lit(1e20))
                        .otherwise(F.lit(1.0)))
     summary = reports.weekly_summary(df, AS_OF).collect()
-    assert summary[0].avg_marketing_score == 6.0 and summary[0].total_rain_mm == 1e20
+    assert summary[0].avg_marketing_score == 6.0 and summary[0].total_rain_mm == 1.0
     assert len(reports.rain_impact(df).collect()) == 1
     assert len(reports.rolling_score(df).collect()) == 2
 

@@ -121,3 +121,15 @@ def test_freshness_stream_out_of_order_matches_batch(spark, odd_dir):
     pairs = syncs.select("brand", "channel").distinct()
     want = channels.freshness_rows(pairs, channels.latest_sync_state(syncs, NOW), NOW)
     assert spark_rows(S.streamed_freshness(spark, paths, NOW)) == spark_rows(want)
+
+
+@pytest.mark.parametrize("job, name", [
+    (S.payload_stream_ingest_job, "weather_payloads"), (S.hourly_stream_daily_job, "hourly_readings"),
+    (S.channel_stream_totals_job, "channel_daily"), (S.channel_stream_freshness_job, "channel_syncs")])
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf0001, tmp_path, job, name):
+    for table in {name, "locations"}:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    one, many = job(spark, sf0001), job(spark, str(tmp_path))
+    assert many.count() == one.count() > 0
+    columns = [c for c in one.columns if c != "pipeline_run_date"]
+    assert one.select(columns).exceptAll(many.select(columns)).isEmpty()

@@ -131,3 +131,28 @@ def test_dashboard_refresh_writes_every_view(spark, sf001):
     assert set(manifest) == set(dashboard.VIEWS)
     assert manifest["channel_summary"] == jobs.channel_summary(spark, sf001).count()
     assert manifest["channel_home_view"] == jobs.channel_freshness(spark, sf001).count()
+
+
+def _payload(payload_id, temperature, hour):
+    import json
+    body = {"hourly": {"time": ["2026-05-01T00:00"], "temperature_2m": [temperature]}} if temperature else {}
+    return dict(payload_id=payload_id, city="A", start_date=dt.date(2026, 5, 1), end_date=dt.date(2026, 5, 1),
+                fetched_at=dt.datetime(2026, 5, 2, hour), status="ok", attempts=1, http_status=200,
+                body=json.dumps(body))
+
+
+@pytest.mark.parametrize("load", [loads.scheduled_upsert, loads.scheduled_replace])
+def test_later_payloads_of_a_day_are_applied_and_empty_loads_keep_failing(spark, tmp_path, load):
+    # Made-up payloads: one without hours, then two fetches of the same day.
+    locations = spark.createDataFrame([("A", 1.0, 2.0)], schemas.LOCATIONS)
+    target = str(tmp_path / "daily")
+
+    def run(*rows):
+        load(spark, spark.createDataFrame(list(rows), schemas.TABLES["weather_payloads"]), locations, target, RUN)
+        return [r.temp_mean_c for r in tables.read_table_or_empty(spark, target).collect()]
+
+    for _ in range(2):
+        with pytest.raises(loads.EmptyLoadError):
+            run(_payload(1, None, 1))
+    assert run(_payload(2, 10.0, 2)) == [10.0]
+    assert run(_payload(3, 30.0, 3)) == [30.0]
