@@ -28,6 +28,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and ``text`` of ``size`` documents, chosen by a hash of their id.
+
+    Only ids are ranked; the chosen ones are few enough to go to every task, and
+    no other text leaves its task.
+    """
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str,
                 slices: int | None = None) -> DataFrame:
     """Add ``out``: gapless numbers from 0 within each ``group``.

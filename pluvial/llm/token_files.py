@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvial.llm.common import corpus_table, saved
+from pluvial.llm.common import corpus_table, sampled, saved
 from pluvial.llm.packing import library_ids
 from pluvial.llm.units import batches, library_encoder, read_text, tokenizer_path
 from pluvial.session import fresh_path
@@ -44,8 +44,7 @@ def train_dictionary(docs: DataFrame, definition: str, sample: int = 1000, size:
 
     Too few documents give an empty dictionary, which compresses without one.
     """
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = chosen.select(library_ids(F.col("text"), definition).alias("ids")).collect()
+    rows = sampled(docs, sample).select(library_ids(F.col("text"), definition).alias("ids")).collect()
     width = id_type(definition)
     samples = [np.frombuffer(r["ids"], "<u4").astype(width).tobytes()[:16 << 10] for r in rows if r["ids"]]
     try:
