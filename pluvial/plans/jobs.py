@@ -116,7 +116,7 @@ def weather_daily_from_hourly(spark: SparkSession, data_dir: str, run_date: dt.d
 
 
 def broken_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly.broken_readings(_t(spark, data_dir, "hourly_readings"))
+    return hourly_ops.broken_readings(_t(spark, data_dir, "hourly_readings"))
 
 
 def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
