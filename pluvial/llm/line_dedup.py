@@ -20,14 +20,29 @@ def lines_of(text: Column) -> Column:
 
     The sentences of a long line are lines of their own.
     """
-    def cut(line: Column) -> Column:
+    def sentences_of(line: Column) -> Column:
+        # A line holds no line feed, so one can mark where its sentences end.
+        for end in (". ", "! ", "? "):
+            line = F.replace(line, F.lit(end), F.lit(end + "\n"))
+        return F.split(line, "\n")
+
+    def cut(line: Column, line_end: Column) -> Column:
         return F.when(
-            F.length(line) >= LONG_LINE,
-            bound(F.split(line, r"(?<=[.!?] )"), lambda sentences: F.transform(sentences, lambda s, i: F.struct(
-                s.alias("line"), (i == 0).alias("opens"), (i == F.size(sentences) - 1).alias("closes"))))
-        ).otherwise(F.array(F.struct(line.alias("line"), F.lit(False).alias("opens"), F.lit(False).alias("closes"))))
+            F.length(line) + F.length(line_end) >= LONG_LINE,
+            bound(sentences_of(line), lambda sentences: bound(F.size(sentences) - 1, lambda last: F.transform(
+                sentences, lambda s, i: F.struct(
+                    F.when(i == last, F.concat(s, line_end)).otherwise(s).alias("line"),
+                    (i == 0).alias("opens"), (i == last).alias("closes")))))
+        ).otherwise(F.array(F.struct(
+            F.concat(line, line_end).alias("line"), F.lit(False).alias("opens"), F.lit(False).alias("closes"))))
+
+    return bound(F.split(text, "\n"), lambda lines: F.flatten(F.transform(
+        lines, lambda line, i: cut(line, F.when(i < F.size(lines) - 1, F.lit("\n")).otherwise(F.lit(""))))))
+
 
-    return F.flatten(F.transform(F.split(text, r"(?<=\n)"), cut))
+def trimmed(text: Column) -> Column:
+    """``text`` without the white space around it."""
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
 def chunk_ends(lines: Column, rolling: Column) -> Column:
@@ -69,13 +84,20 @@ def chunks_of(text: Column) -> Column:
         return F.transform(ends, chunk)
 
     def hashes(lines: Column) -> Column:
-        return F.transform(lines, lambda part: F.xxhash64(F.btrim(part["line"], F.lit(" \t\r\n"))))
+        return F.transform(lines, lambda part: F.xxhash64(trimmed(part["line"])))
 
     return bound(lines_of(text), lambda lines: bound(
         bound(hashes(lines), lambda h: bound(rolling(lines, h), lambda r: chunk_ends(lines, r))),
         lambda ends: chunks(lines, ends)))
 
 
+def passages_of(text: Column) -> Column:
+    """The chunks long enough to count as passages, as structs of their position and trimmed text."""
+    found = F.transform(chunks_of(text), lambda chunk, i: F.struct(
+        i.alias("at"), trimmed(chunk["text"]).alias("body"), chunk["lines"].alias("lines")))
+    return F.filter(found, lambda p: F.length(p["body"]) >= F.when(p["lines"] > 1, SHORTEST).otherwise(LONG_LINE))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Keep the first of each repeated passage and remove the others.
 
@@ -89,12 +111,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     columns = [c for c in docs.columns if c not in ("removed_chunks", "removed_chars", "first_doc_ids")]
     known = docs.select(F.struct(*[c for c in columns if c != "text"]).alias("_doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
-    chunked = known.where(F.length("text") >= SHORTEST).select(
-        "doc_id", "_id", "_check", F.posexplode(chunks_of(F.col("text"))).alias("_at", "_chunk"))
-    body = F.btrim(F.col("_chunk.text"), F.lit(" \t\r\n"))
-    passages = (chunked.select("doc_id", "_id", "_check", "_at", body.alias("_body"), F.col("_chunk.lines").alias("_n"))
-                .where(((F.col("_n") > 1) & (F.length("_body") >= SHORTEST)) | (F.length("_body") >= LONG_LINE))
-                .withColumn("_digest", F.unhex(F.md5(F.col("_body").cast("binary")))))
+    passages = (known.where(F.length("text") >= SHORTEST)
+                .select("_id", "_check", "doc_id", F.explode(passages_of(F.col("text"))).alias("_passage"))
+                .select("doc_id", "_id", "_check", F.col("_passage.at").alias("_at"), F.col("_passage.body").alias("_body"))
+                # Never null, which spares a filter that would compute it a second time.
+                .withColumn("_digest", F.coalesce(F.unhex(F.md5(F.col("_body").cast("binary"))), F.lit(b""))))
     # Grouping by the text itself compares bytes; the digest stands for it afterwards.
     first = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_id", "_check", "_at")
     repeated = (passages.groupBy("_digest", "_body").agg(F.count("*").alias("_times"), F.min(first).alias("_first"))
