@@ -162,8 +162,14 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     Empty and null texts have no ids. Columns other than ``doc_id`` and
     ``text`` are not read, so their names can't clash.
     """
-    ids = docs.select("doc_id", encoded(F.col("text"), definition).alias("ids"))
-    return ids.select("doc_id", "ids", decoded(F.col("ids"), definition).alias("decoded"))
+    # One function for both ways: Spark would encode again for a second one over the ids.
+    @F.pandas_udf("ids binary, decoded string")
+    def both_ways(texts: pd.Series) -> pd.DataFrame:
+        own, encode = codec(definition)
+        ids = [ids for some in batches(texts) for ids in encode(some)]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]}, dtype=object)
+
+    return docs.select("doc_id", both_ways("text").alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
