@@ -16,7 +16,8 @@ SHORTEST = 40
 
 
 def lines_of(text: Column) -> Column:
-    """The lines of a text with their line ends, as structs of the line and whether it opens or closes a long line.
+    """The lines of a text with their line ends, as structs of the line, its hash without spaces around it, and
+    whether it opens or closes a long line.
 
     The sentences of a long line are lines of their own.
     """
@@ -26,15 +27,18 @@ def lines_of(text: Column) -> Column:
             line = F.replace(line, F.lit(end), F.lit(end + "\n"))
         return F.split(line, "\n")
 
+    def part(line: Column, line_end: Column, opens: Column, closes: Column) -> Column:
+        return F.struct(F.concat(line, line_end).alias("line"), F.xxhash64(F.trim(line)).alias("hash"),
+                        opens.alias("opens"), closes.alias("closes"))
+
     def cut(line: Column, line_end: Column) -> Column:
-        return F.when(
-            F.length(line) + F.length(line_end) >= LONG_LINE,
-            bound(sentences_of(line), lambda sentences: bound(F.size(sentences) - 1, lambda last: F.transform(
-                sentences, lambda s, i: F.struct(
-                    F.when(i == last, F.concat(s, line_end)).otherwise(s).alias("line"),
-                    (i == 0).alias("opens"), (i == last).alias("closes")))))
-        ).otherwise(F.array(F.struct(
-            F.concat(line, line_end).alias("line"), F.lit(False).alias("opens"), F.lit(False).alias("closes"))))
+        def parts(sentences: Column) -> Column:
+            last = F.size(sentences) - 1
+            return F.transform(sentences, lambda s, i: part(
+                s, F.when(i == last, line_end).otherwise(F.lit("")), i == 0, i == last))
+
+        return F.when(F.length(line) + F.length(line_end) >= LONG_LINE, bound(sentences_of(line), parts)).otherwise(
+            F.array(part(line, line_end, F.lit(False), F.lit(False))))
 
     return bound(F.split(text, "\n"), lambda lines: F.flatten(F.transform(
         lines, lambda line, i: cut(line, F.when(i < F.size(lines) - 1, F.lit("\n")).otherwise(F.lit(""))))))
@@ -70,9 +74,9 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def chunks_of(text: Column) -> Column:
     """A text in consecutive chunks, as structs of their text and number of lines."""
-    def rolling(lines: Column, hashes: Column) -> Column:
-        return F.transform(hashes, lambda h, i: F.xxhash64(
-            F.when(F.get(lines, i)["opens"], F.lit(0)).otherwise(F.get(hashes, i - 1)), h))
+    def rolling(lines: Column) -> Column:
+        return F.transform(lines, lambda part, i: F.xxhash64(
+            F.when(part["opens"], F.lit(0)).otherwise(F.get(lines, i - 1)["hash"]), part["hash"]))
 
     def chunks(lines: Column, ends: Column) -> Column:
         def chunk(end: Column, i: Column) -> Column:
@@ -83,12 +87,8 @@ def chunks_of(text: Column) -> Column:
 
         return F.transform(ends, chunk)
 
-    def hashes(lines: Column) -> Column:
-        return F.transform(lines, lambda part: F.xxhash64(trimmed(part["line"])))
-
     return bound(lines_of(text), lambda lines: bound(
-        bound(hashes(lines), lambda h: bound(rolling(lines, h), lambda r: chunk_ends(lines, r))),
-        lambda ends: chunks(lines, ends)))
+        bound(rolling(lines), lambda r: chunk_ends(lines, r)), lambda ends: chunks(lines, ends)))
 
 
 def passages_of(text: Column) -> Column:
