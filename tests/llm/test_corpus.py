@@ -163,6 +163,20 @@ def test_personal_data(spark, data_dir):
         "é [EMAIL] [PHONE], [IP] 999.1.1.1; [CARD]", None, ""]
 
 
+def test_common_loose_formats_are_found():
+    # Made-up phone numbers, most of them in a national format.
+    draw = random.Random(5)
+
+    def number():
+        return f"({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+
+    texts = [f"Ask for {number()} or {number()} on 2024-03-{10 + i % 20}, item {i}." for i in range(300)]
+    detector = personal_data.fit_detector([*texts, *(f"Ask for +1 {number()} today." for _ in range(60))])
+    for text in texts:
+        found = [text[a:b] for _, a, b in detector.added(text, [])]
+        assert len(found) == 2 and all("555-" in span for span in found)
+
+
 @pytest.mark.parametrize("path", [WORDS, BYTES])
 def test_ids_equal_the_library(path):
     draw = random.Random(2)
