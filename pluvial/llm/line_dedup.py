@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents, found as content-defined chunks of lines."""
+"""Remove passages that repeat across documents, wherever they stand and whatever surrounds them."""
 
 from __future__ import annotations
 
@@ -7,41 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvial.llm.common import corpus_table
+from pluvial.llm.common import corpus_table, saved
 
-#: A line this long is cut into sentences, and nothing is chunked across its ends.
+#: A single line or sentence counts as a passage from this length on.
 LONG_LINE = 200
-#: Shorter chunks are too common by chance to count as copied passages.
+#: Shorter runs of lines are too common by chance to count as copied passages.
 SHORTEST = 40
+#: A line or sentence with the white space after it. Where it ends depends on nothing around it.
+LINE = r"(?s).+?(?:(?:\n|[.!?] )[ \t\r\n]*|\z)"
 
 
 def lines_of(text: Column) -> Column:
-    """The lines of a text with their line ends, as structs of the line, its hash without spaces around it, and
-    whether it opens or closes a long line.
-
-    The sentences of a long line are lines of their own.
-    """
-    def sentences_of(line: Column) -> Column:
-        # A line holds no line feed, so one can mark where its sentences end.
-        for end in (". ", "! ", "? "):
-            line = F.replace(line, F.lit(end), F.lit(end + "\n"))
-        return F.split(line, "\n")
-
-    def part(line: Column, line_end: Column, opens: Column, closes: Column) -> Column:
-        return F.struct(F.concat(line, line_end).alias("line"), F.xxhash64(F.trim(line)).alias("hash"),
-                        opens.alias("opens"), closes.alias("closes"))
-
-    def cut(line: Column, line_end: Column) -> Column:
-        def parts(sentences: Column) -> Column:
-            last = F.size(sentences) - 1
-            return F.transform(sentences, lambda s, i: part(
-                s, F.when(i == last, line_end).otherwise(F.lit("")), i == 0, i == last))
-
-        return F.when(F.length(line) + F.length(line_end) >= LONG_LINE, bound(sentences_of(line), parts)).otherwise(
-            F.array(part(line, line_end, F.lit(False), F.lit(False))))
-
-    return bound(F.split(text, "\n"), lambda lines: F.flatten(F.transform(
-        lines, lambda line, i: cut(line, F.when(i < F.size(lines) - 1, F.lit("\n")).otherwise(F.lit(""))))))
+    """The lines and sentences of a text, which together are the text."""
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
 def trimmed(text: Column) -> Column:
@@ -49,92 +27,99 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def chunk_ends(lines: Column, rolling: Column) -> Column:
-    """Positions of the lines that end a chunk.
-
-    A chunk ends where the rolling hash is smaller than before and after, so
-    that borders depend on the lines around them alone and come back in step
-    after an insertion; and at either end of a long line.
-    """
-    last = F.size(lines) - 1
-
-    def ends(i: Column) -> Column:
-        here, after = F.get(lines, i), F.get(lines, i + 1)
-        lowest = (F.get(rolling, i) < F.get(rolling, i - 1)) & (F.get(rolling, i) < F.get(rolling, i + 1))
-        inside = ~here["opens"] & ~here["closes"] & ~after["closes"]
-        return (i == last) | here["closes"] | after["opens"] | (inside & lowest)
-
-    return F.filter(F.sequence(F.lit(0), last), lambda i: F.coalesce(ends(i), F.lit(False)))
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` reads it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def chunks_of(text: Column) -> Column:
-    """A text in consecutive chunks, as structs of their text and number of lines."""
-    def rolling(lines: Column) -> Column:
-        return F.transform(lines, lambda part, i: F.xxhash64(
-            F.when(part["opens"], F.lit(0)).otherwise(F.get(lines, i - 1)["hash"]), part["hash"]))
+def reaches(sizes: Column) -> Column:
+    """For each line, how many lines from there on make the shortest passage; null where the text ends before."""
+    def reach(size: Column, i: Column) -> Column:
+        # Each line has a character at least, and ``sizes`` count one more for the space after it.
+        more = F.aggregate(
+            F.slice(sizes, i + 1, SHORTEST), F.struct(F.lit(0).alias("size"), F.lit(0).alias("lines")),
+            lambda sum_, s: F.when((sum_["size"] > SHORTEST) & (sum_["lines"] > 1), sum_).otherwise(
+                F.struct((sum_["size"] + s).alias("size"), (sum_["lines"] + 1).alias("lines"))),
+            lambda sum_: F.when((sum_["size"] > SHORTEST) & (sum_["lines"] > 1), sum_["lines"]))
+        return F.when(size > LONG_LINE, 1).when(size + F.get(sizes, i + 1) > SHORTEST, 2).otherwise(more)
 
-    def chunks(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
-            some = F.slice(lines, start + 1, end - start + 1)
-            return F.struct(F.array_join(F.transform(some, lambda part: part["line"]), "").alias("text"),
-                            (end - start + 1).alias("lines"))
+    return F.transform(sizes, reach)
 
-        return F.transform(ends, chunk)
 
-    return bound(lines_of(text), lambda lines: bound(
-        bound(rolling(lines), lambda r: chunk_ends(lines, r)), lambda ends: chunks(lines, ends)))
+def passages_of(text: Column) -> Column:
+    """The shortest passages from each line on and up to each line, as structs of first line, lines and a hash.
+
+    They overlap, and those inside any longer passage cover all of it.
+    """
+    def passages(lines: Column, hashes: Column, onward: Column, back: Column) -> Column:
+        def passage(first: Column, count: Column) -> Column:
+            return F.struct(first.alias("at"), count.alias("lines"),
+                            F.xxhash64(F.slice(hashes, first + 1, count)).alias("hash"))
 
+        from_each = F.transform(onward, lambda n, i: F.when(n.isNotNull(), passage(i, n)))
+        # ``back`` runs from the last line to the first.
+        up_to_each = F.transform(back, lambda n, i: bound(F.size(lines) - i - n, lambda first: F.when(
+            n.isNotNull() & ~F.equal_null(F.get(onward, first), n), passage(first, n))))
+        return F.filter(F.concat(from_each, up_to_each), lambda p: p.isNotNull())
 
-def passages_of(text: Column) -> Column:
-    """The chunks long enough to count as passages, as structs of their position and trimmed text."""
-    found = F.transform(chunks_of(text), lambda chunk, i: F.struct(
-        i.alias("at"), trimmed(chunk["text"]).alias("body"), chunk["lines"].alias("lines")))
-    return F.filter(found, lambda p: F.length(p["body"]) >= F.when(p["lines"] > 1, SHORTEST).otherwise(LONG_LINE))
+    return bound(F.transform(lines_of(text), trimmed), lambda lines: bound(
+        F.transform(lines, lambda line: F.length(line) + 1), lambda sizes: bound(
+            F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: bound(
+                reaches(sizes), lambda onward: bound(
+                    reaches(F.reverse(sizes)), lambda back: passages(lines, hashes, onward, back))))))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Keep the first of each repeated passage and remove the others.
-
-    A passage is a chunk of at least two lines, or one line of at least
-    ``LONG_LINE`` characters, compared byte by byte without its outer white
-    space. First means smallest ``doc_id``, then first in the text. Returns the
-    columns of ``docs`` with the new ``text``, then ``removed_chunks``,
-    ``removed_chars`` and ``first_doc_ids``, the documents that keep what was
-    removed. Null texts stay null and a text may become empty; no document is
+    """Remove the lines of each passage that stands in an earlier place too.
+
+    A passage is a run of at least two lines or sentences with ``SHORTEST``
+    characters, or one with at least ``LONG_LINE``, compared byte by byte without its outer
+    white space. Earlier means smaller ``doc_id``, then earlier in the text; of
+    each removed line an earlier copy stays. Returns the columns of ``docs`` with the
+    new ``text``, then ``removed_chunks`` (stretches of removed lines),
+    ``removed_chars`` and ``first_doc_ids``, the documents where the removed passages
+    stand first. Null texts stay null and a text may become empty; no document is
     dropped. Rows equal in ``doc_id`` and ``text`` are treated alike.
     """
     columns = [c for c in docs.columns if c not in ("removed_chunks", "removed_chars", "first_doc_ids")]
     known = docs.select(F.struct(*[c for c in columns if c != "text"]).alias("_doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
-    passages = (known.where(F.length("text") >= SHORTEST)
-                .select("_id", "_check", "doc_id", F.explode(passages_of(F.col("text"))).alias("_passage"))
-                .select("doc_id", "_id", "_check", F.col("_passage.at").alias("_at"), F.col("_passage.body").alias("_body"))
+    hashed = saved(known.where(F.length("text") >= SHORTEST)
+                   .select("_id", "_check", passages_of(F.col("text")).alias("_passages")), "passage-hashes")
+    each = hashed.select("_id", "_check", F.inline("_passages"))
+    # Most passages occur once; only the text of the others is compared.
+    # Grouped by more than the join's key, so that the join can split a very common passage over tasks.
+    often = each.groupBy("hash", "lines").agg(F.count("*").alias("_times")).where("_times > 1").select("hash")
+    likely = (each.join(often, "hash").groupBy("_id", "_check")
+              .agg(F.collect_set(F.struct("at", "lines")).alias("_likely")))
+    bodies = bound(lines_of(F.col("text")), lambda lines: F.transform("_likely", lambda p: F.struct(
+        p["at"].alias("_at"), p["lines"].alias("_lines"),
+        trimmed(F.array_join(F.slice(lines, p["at"] + 1, p["lines"]), "")).alias("_body"))))
+    # Read from ``_doc``, so that texts are shuffled once for this join and the last one.
+    passages = (known.join(likely, ["_id", "_check"])
+                .select(F.col("_doc.doc_id").alias("doc_id"), "_id", "_check", F.inline(bodies))
                 # Never null, which spares a filter that would compute it a second time.
                 .withColumn("_digest", F.coalesce(F.unhex(F.md5(F.col("_body").cast("binary"))), F.lit(b""))))
     # Grouping by the text itself compares bytes; the digest stands for it afterwards.
     first = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_id", "_check", "_at")
     repeated = (passages.groupBy("_digest", "_body").agg(F.count("*").alias("_times"), F.min(first).alias("_first"))
                 .where("_times > 1").select("_digest", "_first"))
-    removed = (passages.select("_id", "_check", "_at", "_digest").join(repeated, "_digest")
-               .where(~((F.col("_id") == F.col("_first._id")) & (F.col("_check") == F.col("_first._check"))
-                        & (F.col("_at") == F.col("_first._at"))))
+    removed = (passages.select("doc_id", "_id", "_check", "_at", "_lines", "_digest").join(repeated, "_digest")
+               .where(~(F.equal_null("doc_id", "_first.doc_id") & (F.col("_id") == F.col("_first._id"))
+                        & (F.col("_check") == F.col("_first._check")) & (F.col("_at") == F.col("_first._at"))))
                .groupBy("_id", "_check")
-               .agg(F.collect_set("_at").alias("_removed"),
+               .agg(F.collect_set(F.struct("_at", "_lines")).alias("_removed"),
                     F.array_sort(F.collect_set("_first.doc_id")).alias("first_doc_ids")))
+    gone = F.array_sort(F.array_distinct(F.flatten(F.transform(
+        "_removed", lambda p: F.sequence(p["_at"], p["_at"] + p["_lines"] - 1)))))
+    removed = removed.select("_id", "_check", "first_doc_ids", gone.alias("_gone"))
     # Only texts that lose something are cut again, after the join.
     joined = known.join(removed, ["_id", "_check"], "left")
-    gone = F.coalesce("_removed", F.array().cast("array<int>"))
-    kept = F.filter(chunks_of(F.col("text")), lambda _, i: ~F.array_contains(F.col("_removed"), i))
-    text = F.when(F.size(gone) == 0, F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda chunk: chunk["text"]), ""))
-    return (joined.withColumn("_new", text)
+    kept = bound(lines_of(F.col("text")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)), ""))
+    stretches = F.size(F.filter(F.transform("_gone", lambda at, i: F.equal_null(F.get("_gone", i - 1), at - 1)), lambda follows: ~follows))
+    return (joined.withColumn("_new", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
             .select(*[F.col("_new").alias("text") if c == "text" else F.col("_doc").getField(c).alias(c) for c in columns],
-                    F.size(gone).alias("removed_chunks"),
+                    F.when(F.col("_gone").isNull(), 0).otherwise(stretches).alias("removed_chunks"),
                     F.coalesce(F.length("text") - F.length("_new"), F.lit(0)).alias("removed_chars"),
                     F.coalesce("first_doc_ids", F.array()).alias("first_doc_ids")))
 

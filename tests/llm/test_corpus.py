@@ -71,6 +71,25 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
         assert rows[i].first_doc_ids == [0]
 
 
+def test_short_passages_go_whatever_surrounds_them(spark):
+    draw = random.Random(4)
+
+    def sentence(words):
+        return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(words)).capitalize() + "."
+
+    docs, passages = [], []
+    for k in range(40):
+        # Two to six sentences or short lines, between others each time; the last line is very short.
+        passage = (" ", "\n")[k % 2].join([*(sentence(draw.randrange(3, 12)) for _ in range(1 + k % 5)), sentence(8), "End."])
+        passages.append(passage)
+        docs += [(2 * k + i, f"{sentence(9)} {sentence(9)}\n", passage, f"\n{sentence(9)} {sentence(9)}") for i in (0, 1)]
+    rows = {r.doc_id: r for r in line_dedup.remove_repeats(
+        spark.createDataFrame([(i, a + b + c) for i, a, b, c in docs], "doc_id long, text string")).collect()}
+    for i, before, passage, after in docs:
+        assert rows[i].text == (before + after[1:] if i % 2 else before + passage + after)
+        assert rows[i].removed_chunks == i % 2
+
+
 def test_toxicity_is_learned(spark, data_dir):
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
     scored = toxicity.with_toxicity(docs, toxicity.train_toxicity(docs, labels)).join(labels, "doc_id")
