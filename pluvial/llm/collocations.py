@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).replace(STOP, b" . ").split()
 
 
-def numbered(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each word, equal for equal words, and the 64-bit hash of each number's word."""
+def numbered(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """A number for each word, equal for equal words, then the 64-bit hash and the word of each number."""
     places = {word: i for i, word in enumerate(set(words))}
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, places), np.uint64, len(places))
-    return np.fromiter(map(places.__getitem__, words), np.int64, len(words)), hashes
+    return np.fromiter(map(places.__getitem__, words), np.int64, len(words)), hashes, list(places)
 
 
 def run_hashes(hashes: np.ndarray, words: int, seed: np.ndarray | int = 0) -> np.ndarray:
@@ -60,7 +61,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.Re
             words += words_of(text.as_py())
             words += [STOP] * overlap
             ends.append(len(words))
-        numbers, hashes = numbered(words)
+        numbers, hashes, _ = numbered(words)
         cuts = np.flatnonzero(run_hashes(hashes[numbers], overlap) % np.uint64(CHUNK_WORDS) == 0)
         langs, chunks, start = [], [], 0
         for lang, end in zip(batch.column(0).to_pylist(), ends, strict=True):
@@ -89,16 +90,21 @@ def count_phrases(batches: Iterator[pa.RecordBatch], shortest: int, longest: int
             own = chunk.split()
             words += own
             sizes.append(len(own))
-        numbers, hashes = numbered(words)
-        ends = np.cumsum(sizes)
+        numbers, hashes, distinct = numbered(words)
+        stop = np.fromiter((word == STOP for word in distinct), bool, len(distinct))[numbers]
+        distinct = pa.array(distinct, pa.binary()).cast(pa.string())
+        del words
         langs, lang_of = np.unique(batch.column(0).to_pylist(), return_inverse=True)
         lang, times = np.repeat(lang_of, sizes), np.repeat(batch.column(2).to_numpy(), sizes)
-        stop = np.fromiter((word == STOP for word in words), bool, len(words))
-        at = np.flatnonzero(~stop & (np.arange(len(words)) < np.repeat(ends, sizes) - overlap))
-        rows: list[tuple] = []
+
+        def rows(lang_numbers: np.ndarray, phrases: pa.Array, found: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"lang": pa.array(langs.tolist(), pa.string()).take(pa.array(lang_numbers)),
+                                               "phrase": phrases, "times": pa.array(found.astype(np.int64))})
+
+        at = np.flatnonzero(~stop & (np.arange(len(numbers)) < np.repeat(np.cumsum(sizes), sizes) - overlap))
         if shortest == 1:
-            total = np.bincount(lang[at], weights=times[at], minlength=len(langs))
-            rows += zip(langs.tolist(), [b""] * len(langs), total.astype(np.int64).tolist(), strict=True)
+            yield rows(np.arange(len(langs)), pa.array([""] * len(langs), pa.string()),
+                       np.bincount(lang[at], weights=times[at], minlength=len(langs)))
         # Equal phrases so far have equal codes.
         code = lang[at]
         for size in range(1, longest + 1):
@@ -110,13 +116,10 @@ def count_phrases(batches: Iterator[pa.RecordBatch], shortest: int, longest: int
                 at, code = at[likely], code[likely]
             _, first, code = np.unique(code * len(hashes) + numbers[at + size - 1], return_index=True, return_inverse=True)
             if size >= shortest:
-                found = np.bincount(code, weights=times[at], minlength=len(first)).astype(np.int64)
-                rows += [(langs[lang[i]], b" ".join(words[i:i + size]), n)
-                         for i, n in zip(at[first].tolist(), found.tolist(), strict=True)]
-        if rows:
-            a, b, c = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array(a, pa.string()), "phrase": pa.array(b, pa.binary()).cast(pa.string()),
-                                              "times": pa.array(c, pa.int64())})
+                first = at[first]
+                parts = [distinct.take(pa.array(numbers[first + i])) for i in range(size)]
+                yield rows(lang[first], pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
+                           np.bincount(code, weights=times[at], minlength=len(first)))
 
 
 def language_hashes(langs: np.ndarray) -> np.ndarray:
@@ -137,7 +140,7 @@ def phrase_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not len(batch):
             continue
         split = [phrase.encode().split() for phrase in batch.column(1).to_pylist()]
-        numbers, hashes = numbered([word for words in split for word in words])
+        numbers, hashes, _ = numbered([word for words in split for word in words])
         size = len(split[0])
         seeds = np.repeat(language_hashes(np.array(batch.column(0).to_pylist())), size)
         place = filter_places(run_hashes(hashes[numbers], size, seeds)[::size])
