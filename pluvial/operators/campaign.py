@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvial.functions.numeric import REPORT_DECIMAL, half_up_round
@@ -40,6 +40,31 @@ def rain_conversion_lift(current: DataFrame, weather: DataFrame) -> DataFrame:
     return out.withColumn("lift_pct", lift * 100.0)
 
 
+def explained_change(current: DataFrame, weather: DataFrame, as_of: dt.date, history_weeks: int = 4) -> DataFrame:
+    """Per pair: this week's conversions beside what is usual, and what is usual in this week's weather.
+
+    Both are expected from the ``history_weeks`` weeks before: the mean of all city-days, and the mean of those as rainy or
+    dry as each of this week's, or of all where no such day is known. Their
+    difference is the part of the change that the weather explains.
+    """
+    week = F.floor(F.datediff(F.lit(as_of), "date") / 7)
+    days = (weather_campaign_join(current, weather, "inner")
+            .where(F.col("conversions").isNotNull() & week.between(0, history_weeks)))
+    now, conversions = week == 0, F.col("conversions")
+    by_rain = days.groupBy(*PAIR, "is_rainy_day").agg(
+        F.count_if(now).alias("days"), F.coalesce(F.sum(F.when(now, conversions)), F.lit(0)).alias("conversions"),
+        F.count_if(~now).alias("past_days"), F.sum(F.when(~now, conversions)).alias("past"))
+    # At most three rows a pair from here on: rainy, dry and unknown.
+    pair = Window.partitionBy(*PAIR)
+    usual = F.try_divide(F.sum("past").over(pair), F.sum("past_days").over(pair))
+    alike = F.try_divide(F.col("past"), F.col("past_days"))
+    return (by_rain.withColumn("_usual", usual).withColumn("_alike", F.coalesce(alike, "_usual"))
+            .groupBy(*PAIR).agg(F.sum("days").alias("city_days"), F.sum("conversions").alias("conversions"),
+                                (F.sum("days") * F.first("_usual")).alias("usual_conversions"),
+                                F.sum(F.col("days") * F.col("_alike")).alias("weather_conversions"))
+            .where((F.col("city_days") > 0) & F.col("usual_conversions").isNotNull()))
+
+
 def category_conversion_mix(current: DataFrame, weather: DataFrame) -> DataFrame:
     """Per brand and feels-like category: fact rows, conversions, spend, cost per conversion."""
     rows = weather_campaign_join(current, weather, "inner")

@@ -285,6 +285,25 @@ def focus_signal(baseline: DataFrame, freshness: DataFrame) -> DataFrame:
                     direction.alias("direction")))
 
 
+def focus_context(focus: DataFrame, current: DataFrame, as_of: dt.date, weeks: int = HIGH_WEEKS) -> DataFrame:
+    """The focus signal with its context: a ``weeks``-week high or not, and its cost against the brand's paid channels.
+
+    Weeks without a value, such as a cost without any spend, are passed over.
+    """
+    weekly = (_weeks(current, as_of, weeks).groupBy(*PAIR, "_week")
+              .agg(F.coalesce(F.sum("conversions"), F.lit(0)).cast("double").alias("conversions"), F.sum("spend").cast("double").alias("spend")))
+    cost = F.try_divide("spend", "conversions")
+    now = F.col("_week") == 0
+    # A week without any row has no conversions, which can't beat this week's.
+    highs = weekly.groupBy(*PAIR).agg(*[
+        (F.coalesce(F.max(F.when(now, value)), F.lit(0.0)) >= F.coalesce(F.max(F.when(~now, value)), F.lit(0.0))).alias(name)
+        for name, value in (("high_conversions", F.col("conversions")), ("high_cost", cost))])
+    is_high = F.when(F.col("metric") == "conversions", F.col("high_conversions")).otherwise(F.col("high_cost"))
+    ratios = paid_cost_ratio(current, as_of).select(*PAIR, F.col("ratio").alias("paid_cost_ratio"))
+    return (focus.join(highs, PAIR, "left").join(ratios, PAIR, "left")
+            .select(*PAIR, "metric", "deviation_pct", "direction", is_high.alias("is_six_week_high"), "paid_cost_ratio"))
+
+
 def channel_home_view(freshness: DataFrame, summary: DataFrame, trend: DataFrame) -> DataFrame:
     """Dashboard home rows: sync status always; totals and trend only when fresh."""
     fresh = F.col("status") == "fresh"

@@ -80,6 +80,50 @@ def weather_freshness(daily: DataFrame, locations: DataFrame, as_of: dt.date) ->
             .withColumn("lag_days", F.datediff(F.lit(as_of), F.col("last_run_date")).cast("int")))
 
 
+def nightly_load_history(daily: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per night from the first load on: rows and cities stored, rows stored twice, and cities missed.
+
+    A city counts as missed when an earlier load stored it and this one did not. Nights up to
+    ``as_of`` without a load have a row of their own. Cities are counted by the night
+    they first appear, so no table of cities by nights is built.
+    """
+    distinct_rows = daily.groupBy(*schemas.WEATHER_DAILY_COLUMNS).agg(F.count("*").alias("_n"))
+    nights = (distinct_rows.groupBy(F.col("pipeline_run_date").alias("run_date"))
+              .agg(F.sum("_n").alias("stored_rows"), F.count_distinct("city").alias("cities"),
+                   (F.sum("_n") - F.count("*")).alias("repeated_rows")))
+    first_seen = (daily.groupBy("city").agg(F.min("pipeline_run_date").alias("run_date"))
+                  .groupBy("run_date").agg(F.count("*").alias("_new")))
+    calendar = (daily.agg(F.min("pipeline_run_date").alias("first"), F.max("pipeline_run_date").alias("last"))
+                .select(F.explode(F.sequence("first", F.greatest("last", F.lit(as_of)))).alias("run_date")))
+    counts = ["stored_rows", "cities", "repeated_rows", "_new"]
+    # One row per night, so a single ordered pass over them is small.
+    known_before = F.sum("_new").over(Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1))
+    return (calendar.join(nights, "run_date", "left").join(first_seen, "run_date", "left").fillna(0, counts)
+            .withColumn("missed_cities", F.coalesce(known_before, F.lit(0)) - (F.col("cities") - F.col("_new")))
+            .select("run_date", *counts[:3], "missed_cities"))
+
+
+def source_agreement(feed: DataFrame, current: DataFrame) -> DataFrame:
+    """Per city: how far the stored daily rows agree with those that the hourly feed gives.
+
+    Both sides have one row per city and date. Days on one side only are counted,
+    and the temperature, category and rain flag are compared on the others.
+    """
+    compared = ["temp_mean_c", "feels_like_category", "is_rainy_day"]
+    both = (feed.select("city", "date", F.struct(*compared).alias("f"))
+            .join(current.select("city", "date", F.struct(*compared).alias("s")), ["city", "date"], "full"))
+    on_both = F.col("f").isNotNull() & F.col("s").isNotNull()
+
+    def differ(name: str) -> Column:
+        return F.count_if(on_both & ~F.equal_null(f"f.{name}", f"s.{name}"))
+
+    return both.groupBy("city").agg(
+        F.count_if(on_both).alias("both_days"), F.count_if(F.col("s").isNull()).alias("feed_only_days"),
+        F.count_if(F.col("f").isNull()).alias("stored_only_days"),
+        F.avg(F.abs(F.col("f.temp_mean_c") - F.col("s.temp_mean_c"))).alias("mean_temp_gap"),
+        differ("feels_like_category").alias("category_mismatches"), differ("is_rainy_day").alias("rain_mismatches"))
+
+
 def conform_flag(daily: DataFrame) -> Column:
     ok = F.lit(True)
     for name in schemas.WEATHER_DAILY_REQUIRED:
@@ -218,3 +262,15 @@ from per_date group by city
 DAILY_REJECTS_SQL = "select * from (select *, list_filter([" + ", ".join(
     f"case when {c} is null then '{c}' end" for c in schemas.WEATHER_DAILY_REQUIRED) + \
     "], lambda x: x is not null) as missing from weather_daily) where len(missing) > 0\n"
+
+NIGHTLY_LOAD_HISTORY_SQL = """
+with nights as (select unnest(generate_series(min(pipeline_run_date), greatest(max(pipeline_run_date), date '{as_of}'),
+                                              interval 1 day))::date as run_date from weather_daily)
+select n.run_date, (select count(*) from weather_daily d where d.pipeline_run_date = n.run_date) as stored_rows,
+       (select count(distinct city) from weather_daily d where d.pipeline_run_date = n.run_date) as cities,
+       (select count(*) from weather_daily d where d.pipeline_run_date = n.run_date)
+       - (select count(*) from (select distinct * from weather_daily) d where d.pipeline_run_date = n.run_date) as repeated_rows,
+       (select count(distinct city) from weather_daily d where d.pipeline_run_date < n.run_date
+        and d.city not in (select city from weather_daily e where e.pipeline_run_date = n.run_date)) as missed_cities
+from nights n
+"""

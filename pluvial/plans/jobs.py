@@ -18,7 +18,7 @@ from pluvial import schemas
 from pluvial.operators import daily as daily_ops
 from pluvial.operators import hourly as hourly_ops
 from pluvial.operators import campaign, channels, payload_daily, reports, stored
-from pluvial.plans import dashboard, loads
+from pluvial.plans import dashboard, loads, runs
 from pluvial.session import fresh_path
 from pluvial.sources import fetch as fetch_src
 from pluvial.sources import payloads as payload_src
@@ -43,7 +43,9 @@ def scan_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _rejected = stored.conform_daily(_t(spark, data_dir, "weather_daily"))
+    """Conforming rows; the others are written to a report, which the log names."""
+    good, rejected = stored.conform_daily(_t(spark, data_dir, "weather_daily"))
+    loads.reported(rejected, fresh_path(spark, "daily-rejects"))
     return good
 
 
@@ -92,6 +94,15 @@ def weather_freshness(spark: SparkSession, data_dir: str, as_of: dt.date = REPOR
     return stored.weather_freshness(_t(spark, data_dir, "weather_daily"), _t(spark, data_dir, "locations"), as_of)
 
 
+def nightly_load_history(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return stored.nightly_load_history(_t(spark, data_dir, "weather_daily"), as_of)
+
+
+def weather_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = loads.hourly_daily_rows(_t(spark, data_dir, "hourly_readings"), _t(spark, data_dir, "locations"), REPORT_DAY)
+    return stored.source_agreement(feed, _current_weather(spark, data_dir))
+
+
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.score_audit(_t(spark, data_dir, "weather_daily"))
 
@@ -164,8 +175,9 @@ def explode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = payload_src.decode_payloads(_t(spark, data_dir, "weather_payloads"))
-    summary = payload_daily.run_summary(decoded, _t(spark, data_dir, "locations")).persist()
+    work = fresh_path(spark, "run-summary")
+    decoded = loads.staged(payload_src.decode_payloads(_t(spark, data_dir, "weather_payloads")), f"{work}/decoded")
+    summary = loads.staged(payload_daily.run_summary(decoded, _t(spark, data_dir, "locations")), f"{work}/summary")
     if summary.where("daily_rows > 0").isEmpty():
         raise EmptyRunError("payload load: no daily row results")
     return summary
@@ -192,7 +204,10 @@ def weather_load_dry_run(spark: SparkSession, data_dir: str, run_date: dt.date =
 
 
 def select_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection_src.select_locations(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"))
+    """Selected cities; selections whose run fails are written to a report, which the log names."""
+    selections, locations = _t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations")
+    loads.reported(selection_src.rejected_selections(selections, locations), fresh_path(spark, "failed-selections"))
+    return selection_src.select_locations(selections, locations)
 
 
 def unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +262,10 @@ def focus_signal(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY
     return channels.focus_signal(channel_baseline(spark, data_dir, as_of), channel_freshness(spark, data_dir, now))
 
 
+def focus_context(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    return channels.focus_context(focus_signal(spark, data_dir, as_of, now), _current_facts(spark, data_dir), as_of)
+
+
 def connector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.connector_outages(_t(spark, data_dir, "channel_syncs"))
 
@@ -277,6 +296,10 @@ def rain_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.rain_conversion_lift(_current_facts(spark, data_dir), _current_weather(spark, data_dir))
 
 
+def weather_explained_change(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return campaign.explained_change(_current_facts(spark, data_dir), _current_weather(spark, data_dir), as_of)
+
+
 def category_conversion_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.category_conversion_mix(_current_facts(spark, data_dir), _current_weather(spark, data_dir))
 
@@ -312,29 +335,40 @@ def channel_daily_merge(spark: SparkSession, data_dir: str, target: str | None =
     return loads.channel_daily_merge(spark, _t(spark, data_dir, "channel_daily"), target)
 
 
+def _landed_runs(spark: SparkSession, data_dir: str) -> runs.RunReport:
+    return runs.run_on_landed(spark, _t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"),
+                              _t(spark, data_dir, "weather_payloads"), fresh_path(spark, "selection-runs"))
+
+
 def selection_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.selection_load_rows(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"),
-                                     _t(spark, data_dir, "weather_payloads"))
+    return _landed_runs(spark, data_dir).rows
+
+
+def selection_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _landed_runs(spark, data_dir).outcomes.select("selection_id", "outcome")
+
 
+def _fetch_recorded(replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Fetch without a network: recorded replies answer, through the same retry rules as a live fetch."""
+    return fetch_src.fetch_payloads(fetch_src.attach_replies(requests, replies), fetch_src.ReplyTransport(), waits=(0.0,))
 
-def fetch_payloads(spark: SparkSession, data_dir: str, tasks: int = 8) -> DataFrame:
-    """Plan the requests of every selection and fetch them by replaying landed responses.
 
-    With no network the landing zone answers: each request gets the latest
-    landed response for its city and range (HTTP 404 when there is none),
-    through the same retry rules as a live fetch. Pass a live transport to
-    ``pluvial.sources.fetch.fetch_payloads`` to call the API instead.
+def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the requests of every selection and fetch them from the recorded replies.
+
+    Pass a live transport to ``pluvial.sources.fetch.fetch_payloads`` to call the API instead.
     """
     plan = selection_src.request_plan(_t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"))
-    requests = fetch_src.attach_landed(plan, _t(spark, data_dir, "weather_payloads"))
-    return fetch_src.fetch_payloads(requests, fetch_src.ReplayTransport(), tasks=tasks, waits=(0.0,))
+    return _fetch_recorded(_t(spark, data_dir, "weather_replies"), loads.staged(plan, fresh_path(spark, "plan")))
 
 
-def selection_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    selections = _t(spark, data_dir, "location_selections")
-    locations = _t(spark, data_dir, "locations")
-    rows = loads.selection_load_rows(selections, locations, _t(spark, data_dir, "weather_payloads"))
-    return loads.selection_run_outcomes(selections, locations, rows)
+def live_load_run(spark: SparkSession, data_dir: str, landing: str | None = None, target: str | None = None) -> DataFrame:
+    """Plan, fetch, land and load every selection; reuse ``landing`` and ``target`` to restart."""
+    replies = _t(spark, data_dir, "weather_replies")
+    work = fresh_path(spark, "live-run")
+    return runs.live_run(spark, _t(spark, data_dir, "location_selections"), _t(spark, data_dir, "locations"),
+                         lambda requests: _fetch_recorded(replies, requests), landing or f"{work}/landing",
+                         target or f"{work}/weather-daily", work).rows
 
 
 def channel_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAY,

@@ -8,10 +8,10 @@ restart finds the staged batch instead of decoding the payloads again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvial import schemas
@@ -21,9 +21,10 @@ from pluvial.operators.payload_daily import payload_daily_rows, run_summary_from
 from pluvial.plans import tables
 from pluvial.session import fresh_path
 from pluvial.sources import payloads as payload_src
-from pluvial.sources.selections import request_plan
 from pluvial.sources.tables import read_daily_table
 
+log = logging.getLogger(__name__)
+
 
 class EmptyLoadError(RuntimeError):
     """A load that produced no daily row; nothing is written."""
@@ -39,6 +40,21 @@ class LoadResult:
     summary_path: str
 
 
+def staged(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a folder of the run's own and read them back with the same schema."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reported(rows: DataFrame, path: str) -> DataFrame:
+    """``staged`` for rows that point to a fault: also logs a warning with their number, counted while writing."""
+    count = Observation()
+    out = staged(rows.observe(count, F.count("*").alias("rows")), path)
+    if count.get.get("rows"):
+        log.warning("%d rows reported in %s", count.get["rows"], path)
+    return out
+
+
 def stage_payload_batch(spark: SparkSession, payloads: DataFrame, locations: DataFrame, run_date: dt.date,
                         work: str) -> LoadResult:
     """Decode payloads once, write rejects, the payload-day rows and per-city counts.
@@ -47,25 +63,18 @@ def stage_payload_batch(spark: SparkSession, payloads: DataFrame, locations: Dat
     ``payload_id`` and ``fetched_at`` so upserts can pick the latest fetch
     per key. Fails before any target is written when no daily row results.
     """
-    # Decoded once and kept for the three outputs below; a lost block is
-    # recomputed from the landed payloads, so nothing depends on one executor.
-    decoded = payload_src.decode_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = f"{work}/quarantine"
-        (payload_src.rejected_payloads(decoded)
-         .select("payload_id", "city", "status", "http_status", "reason")
-         .write.mode("overwrite").parquet(quarantine))
-        batch_path = f"{work}/batch"
-        rows = payload_daily_rows(decoded, locations, run_date)
-        tables.require_filled(rows).write.mode("overwrite").parquet(batch_path)
-        batch = spark.read.parquet(batch_path)
-        summary = f"{work}/run_summary"
-        run_summary_from_batch(decoded, locations, batch).write.mode("overwrite").parquet(summary)
-    finally:
-        decoded.unpersist()
+    # Decoded once; the three outputs read what was written.
+    decoded = staged(payload_src.decode_payloads(payloads), f"{work}/decoded")
+    quarantine = f"{work}/quarantine"
+    (payload_src.rejected_payloads(decoded).select("payload_id", "city", "status", "http_status", "reason")
+     .write.mode("overwrite").parquet(quarantine))
+    batch_path = f"{work}/batch"
+    batch = staged(tables.require_filled(payload_daily_rows(decoded, locations, run_date)), batch_path)
+    summary = f"{work}/run_summary"
+    run_summary_from_batch(decoded, locations, batch).write.mode("overwrite").parquet(summary)
     if batch.isEmpty():
         raise EmptyLoadError("payload load: no daily row results")
-    return LoadResult(spark.read.parquet(batch_path), batch_path, quarantine, summary)
+    return LoadResult(batch, batch_path, quarantine, summary)
 
 
 def nightly_payload_load(spark: SparkSession, payloads: DataFrame, locations: DataFrame, target: str,
@@ -155,44 +164,6 @@ def channel_daily_merge(spark: SparkSession, facts: DataFrame, target: str) -> D
     return spark.read.schema(schemas.CHANNEL_DAILY).parquet(target).select(schemas.CHANNEL_DAILY_COLUMNS)
 
 
-def selection_load_rows(selections: DataFrame, locations: DataFrame, payloads: DataFrame) -> DataFrame:
-    """For each requested selection: the daily rows of its cities' payloads.
-
-    Each planned (selection, city) takes the accepted payload with exactly
-    the planned range, latest fetch first, then highest id; cities without
-    one are skipped. Only candidate payloads (matched on city and range by a
-    join of metadata, bodies untouched) are decoded.
-    """
-    plan = request_plan(selections, locations).select("selection_id", "city", "start_date", "end_date")
-    meta = payloads.select("payload_id", "city", "start_date", "end_date").dropDuplicates(["payload_id"])
-    wanted = meta.join(plan, ["city", "start_date", "end_date"])
-    candidates = payloads.join(wanted.select("payload_id").distinct(), "payload_id", "left_semi")
-    decoded = payload_src.accepted_payloads(payload_src.decode_payloads(candidates))
-    chosen_w = Window.partitionBy("selection_id", "city").orderBy(F.col("fetched_at").desc(),
-                                                                  F.col("payload_id").desc())
-    chosen = (wanted.join(decoded.select("payload_id", "fetched_at"), "payload_id")
-              .withColumn("_r", F.row_number().over(chosen_w)).where(F.col("_r") == 1)
-              .select("selection_id", "payload_id", F.col("end_date").alias("_as_of")))
-    used = decoded.join(chosen.select("payload_id").distinct(), "payload_id", "left_semi")
-    rows = payload_daily_rows(used, locations, F.lit(None).cast("date"))
-    return (rows.join(chosen, "payload_id")
-            .withColumn("pipeline_run_date", F.col("_as_of"))
-            .select("selection_id", *schemas.WEATHER_DAILY_COLUMNS))
-
-
-def selection_run_outcomes(selections: DataFrame, locations: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per selection: ok, or why its run fails (bad window, no city, no row)."""
-    from pluvial.sources.selections import rejected_selections
-    rejected = rejected_selections(selections, locations)
-    produced = rows.select("selection_id").distinct().withColumn("_ok", F.lit(True))
-    return (selections.select("selection_id")
-            .join(rejected, "selection_id", "left")
-            .join(produced, "selection_id", "left")
-            .select("selection_id",
-                    F.coalesce(F.col("reason"), F.when(F.col("_ok").isNull(), "no_daily_row"), F.lit("ok"))
-                    .alias("outcome")))
-
-
 def _selection_load_sql() -> str:
     from pluvial.operators.payload_daily import PAYLOAD_DAYS_SQL
     from pluvial.sources.selections import SELECT_LOCATIONS_SQL

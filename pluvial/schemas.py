@@ -32,6 +32,17 @@ WEATHER_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+WEATHER_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 HOURLY_READINGS = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("time", T.StringType()),
@@ -100,6 +111,7 @@ TABLES = {
     "locations": LOCATIONS,
     "location_selections": LOCATION_SELECTIONS,
     "weather_payloads": WEATHER_PAYLOADS,
+    "weather_replies": WEATHER_REPLIES,
     "hourly_readings": HOURLY_READINGS,
     "weather_daily": WEATHER_DAILY,
     "channel_daily": CHANNEL_DAILY,

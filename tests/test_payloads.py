@@ -122,11 +122,9 @@ def test_worked_payload_example(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_selection_load_run_matches_duckdb(spark, folder):
-    from pluvial.plans import loads
+    from pluvial.plans import jobs, loads
     d = os.path.join(data_root(), folder)
-    rows = loads.selection_load_rows(read_table(spark, d, "location_selections"), read_table(spark, d, "locations"),
-                                     read_table(spark, d, "weather_payloads"))
-    assert_same(rows, d, loads.SELECTION_LOAD_RUN_SQL.format(as_of=RUN))
+    assert_same(jobs.selection_load_run(spark, d), d, loads.SELECTION_LOAD_RUN_SQL.format(as_of=RUN))
 
 
 def test_run_summary_from_batch_equals_direct(spark, sf001):

@@ -18,6 +18,16 @@ def _physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _partition_filters(spark, df) -> str:
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    # Long filter lists are otherwise cut off.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 100_000)
+    try:
+        return _physical(df).split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+
+
 def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
@@ -31,8 +41,8 @@ def test_weekly_summary_pushes_date_filter_and_prunes_columns(spark, sf001):
 def test_trailing_window_prunes_date_partitions(spark, sf001):
     path = tempfile.mkdtemp(prefix="pluvial-plan-") + "/daily"
     tables.write_daily_table(read_table(spark, sf001, "weather_daily"), path)
-    plan = _physical(reports.trailing_window(read_daily_table(spark, path), AS_OF))
-    assert "PartitionFilters: [isnotnull(date" in plan and "2026-05-23" in plan
+    filters = _partition_filters(spark, reports.trailing_window(read_daily_table(spark, path), AS_OF))
+    assert ">= 2026-05-23" in filters
 
 
 def test_no_python_in_batch_jobs(spark, sf001):
@@ -45,8 +55,14 @@ def test_no_python_in_batch_jobs(spark, sf001):
 
 def test_each_payload_is_parsed_once(spark, sf001):
     pay = read_table(spark, sf001, "weather_payloads")
-    for df in (P.parse_payloads(pay), P.payload_rejects(pay), P.explode_hourly(P.decode_payloads(pay))):
-        assert _optimized(df).count("from_json") == 7
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    # Plans are otherwise printed without most of their columns.
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        for df in (P.parse_payloads(pay), P.payload_rejects(pay), P.explode_hourly(P.decode_payloads(pay))):
+            assert _optimized(df).count("parseJson") == 1
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
 
 
 def test_best_worst_uses_group_limits(spark, sf001):
@@ -66,5 +82,4 @@ def test_upsert_reads_only_batch_dates(spark, sf001):
     stored = read_daily_table(spark, path)
     batch = stored.where(F.col("date") == "2026-05-30")
     kept = stored.where(F.col("date").isin(tables.batch_dates(batch)))
-    plan = _physical(kept)
-    assert "PartitionFilters: [isnotnull(date" in plan and "2026-05-30" in plan
+    assert "= 2026-05-30" in _partition_filters(spark, kept)

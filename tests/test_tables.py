@@ -97,11 +97,9 @@ def test_restart_after_staging_equals_one_run(spark, stored):
     loads.scheduled_upsert(spark, pay, locs, uninterrupted, RUN, run_id="whole")
     work = f"{path}/_loads/resumed/payloads"
     result = loads.stage_payload_batch(spark, pay, locs, RUN, work)
-    stage = tables.stage_upsert(spark, loads.latest_per_key(result.batch), path, "resumed")
-    # Stop halfway through the commit: only the earliest merged date reached the table.
-    merged = read_daily_table(spark, f"{stage}/merged")
-    earliest = merged.agg(F.min("date")).first()[0]
-    tables.write_daily_table(merged.where(F.col("date") == earliest), path)
+    tables.stage_upsert(spark, loads.latest_per_key(result.batch), path, "resumed")
+    # Stopped before its version was published: readers still see the old table, whole.
+    assert spark_rows(read_daily_table(spark, path)) == spark_rows(original)
     loads.scheduled_upsert(spark, pay, locs, path, RUN, run_id="resumed")
     loads.scheduled_upsert(spark, pay, locs, path, RUN, run_id="resumed")
     assert spark_rows(read_daily_table(spark, path)) == spark_rows(read_daily_table(spark, uninterrupted))
@@ -156,3 +154,41 @@ def test_later_payloads_of_a_day_are_applied_and_empty_loads_keep_failing(spark,
             run(_payload(1, None, 1))
     assert run(_payload(2, 10.0, 2)) == [10.0]
     assert run(_payload(3, 30.0, 3)) == [30.0]
+
+
+def test_readers_see_a_whole_table_between_any_two_steps(spark, stored, monkeypatch):
+    path, original = stored
+    seen = []
+
+    def watched(step):
+        def run(*args, **kwargs):
+            seen.append(spark_rows(read_daily_table(spark, path)))
+            result = step(*args, **kwargs)
+            seen.append(spark_rows(read_daily_table(spark, path)))
+            return result
+        return run
+
+    before = spark_rows(original)
+    for name in ("_write_by_date", "_stage_batch", "publish"):
+        monkeypatch.setattr(tables, name, watched(getattr(tables, name)))
+    day = original.select("date").distinct().orderBy("date").first().date
+    tables.upsert_daily(spark, _batch(spark, [_row("Zed", day, 3.0)]), path, "watched")
+    after = spark_rows(read_daily_table(spark, path))
+    assert len(after) == len(before) + 1 and all(rows in (before, after) for rows in seen)
+
+
+def test_a_rebuilt_table_holds_no_stale_date(spark, stored):
+    path, _ = stored
+    held = read_daily_table(spark, path)
+    rows = held.count()
+    tables.write_daily_table(_batch(spark, [_row("Zed", dt.date(2026, 5, 29), 5.0)]), path)
+    assert [r.city for r in read_daily_table(spark, path).collect()] == ["Zed"]
+    # A reader that began before goes on with the table as it was.
+    assert held.count() == rows
+
+
+def test_a_run_is_appended_once(spark, stored):
+    path, original = stored
+    for _ in range(2):
+        tables.append_daily(_batch(spark, [_row("Zed", dt.date(2026, 5, 29), 5.0)]), path, "night-1")
+    assert read_daily_table(spark, path).count() == original.count() + 1
