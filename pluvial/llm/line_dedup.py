@@ -1,4 +1,8 @@
-"""Remove passages that repeat across documents, wherever they stand and whatever surrounds them."""
+"""Remove passages that repeat across documents, wherever they stand and whatever surrounds them.
+
+Chunks of a few lines begin where a rolling hash over line hashes is smallest among its neighbours.
+That depends on the lines of a passage alone, so every copy of it is cut alike.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +13,21 @@ from pyspark.sql import functions as F
 
 from pluvial.llm.common import corpus_table, saved
 
-#: A single line or sentence counts as a passage from this length on.
+#: A single line or sentence counts as a chunk from this length on.
 LONG_LINE = 200
 #: Shorter runs of lines are too common by chance to count as copied passages.
 SHORTEST = 40
-#: A line or sentence with the white space after it. Where it ends depends on nothing around it.
-LINE = r"(?s).+?(?:(?:\n|[.!?] )[ \t\r\n]*|\z)"
+#: A chunk has two lines, or up to this many where they are very short.
+MOST_LINES = 4
+#: What ends a line or sentence, with the white space after it.
+LINE_END = r"(?:\n|[.!?] )[ \t\r\n]*"
+#: Marks the ends while a text is cut. It is no character and stands in no proper text.
+CUT = "\uffff"
 
 
 def lines_of(text: Column) -> Column:
     """The lines and sentences of a text, which together are the text."""
-    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+    return F.split(F.regexp_replace(text, LINE_END, "$0" + CUT), CUT)
 
 
 def trimmed(text: Column) -> Column:
@@ -32,41 +40,57 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def reaches(sizes: Column) -> Column:
-    """For each line, how many lines from there on make the shortest passage; null where the text ends before."""
-    def reach(size: Column, i: Column) -> Column:
-        # Each line has a character at least, and ``sizes`` count one more for the space after it.
-        more = F.aggregate(
-            F.slice(sizes, i + 1, SHORTEST), F.struct(F.lit(0).alias("size"), F.lit(0).alias("lines")),
-            lambda sum_, s: F.when((sum_["size"] > SHORTEST) & (sum_["lines"] > 1), sum_).otherwise(
-                F.struct((sum_["size"] + s).alias("size"), (sum_["lines"] + 1).alias("lines"))),
-            lambda sum_: F.when((sum_["size"] > SHORTEST) & (sum_["lines"] > 1), sum_["lines"]))
-        return F.when(size > LONG_LINE, 1).when(size + F.get(sizes, i + 1) > SHORTEST, 2).otherwise(more)
-
-    return F.transform(sizes, reach)
-
+def chunks_of(text: Column) -> Column:
+    """The chunks of a text, as structs of first line, number of lines and a hash; they may overlap.
 
-def passages_of(text: Column) -> Column:
-    """The shortest passages from each line on and up to each line, as structs of first line, lines and a hash.
-
-    They overlap, and those inside any longer passage cover all of it.
+    Of two neighbouring lines at least one begins a chunk, so copies of any three
+    lines share one.
     """
-    def passages(lines: Column, hashes: Column, onward: Column, back: Column) -> Column:
-        def passage(first: Column, count: Column) -> Column:
-            return F.struct(first.alias("at"), count.alias("lines"),
-                            F.xxhash64(F.slice(hashes, first + 1, count)).alias("hash"))
-
-        from_each = F.transform(onward, lambda n, i: F.when(n.isNotNull(), passage(i, n)))
-        # ``back`` runs from the last line to the first.
-        up_to_each = F.transform(back, lambda n, i: bound(F.size(lines) - i - n, lambda first: F.when(
-            n.isNotNull() & ~F.equal_null(F.get(onward, first), n), passage(first, n))))
-        return F.filter(F.concat(from_each, up_to_each), lambda p: p.isNotNull())
+    def mark(line: Column) -> Column:
+        return bound(trimmed(line), lambda t: F.struct(F.length(t).alias("size"), F.xxhash64(t).alias("hash")))
+
+    def rolling(marks: Column) -> Callable[[Column, Column], Column]:
+        def chunk(first: Column, i: Column) -> Column:
+            lines = F.lit(None)
+            size = first["size"]
+            reached = []
+            for more in range(1, MOST_LINES):
+                size = size + F.get(marks, i + more)["size"]
+                reached.append((size >= SHORTEST, more + 1))
+            for enough, count in reversed(reached):
+                lines = F.when(enough, count).otherwise(lines)
+            return bound(F.when(first["size"] >= LONG_LINE, 1).when(first["size"] > 0, lines), lambda n: F.struct(
+                i.alias("at"), n.alias("lines"),
+                F.when(n.isNotNull(), F.xxhash64(F.slice(marks, i + 1, n))).alias("hash")))
+        return chunk
+
+    def smallest(chunks: Column) -> Column:
+        def begins(chunk: Column, i: Column) -> Column:
+            least = [F.coalesce(F.get(chunks, i + side)["hash"] >= chunk["hash"], F.lit(True)) for side in (-1, 1)]
+            return chunk["hash"].isNotNull() & (least[0] | least[1] | (chunk["lines"] == 1))
+        return F.filter(chunks, begins)
+
+    return bound(F.transform(lines_of(text), mark), lambda marks: bound(F.transform(marks, rolling(marks)), smallest))
+
+
+def with_neighbours(chunks: Column, lines: Column) -> Column:
+    """``chunks`` (first line, number of lines), and those near an end of a stretch with one more line towards it.
+
+    A passage may begin a line before its first chunk and end a line after its last.
+    Whether its second or last but one line begins a chunk depends on the text around it, so
+    the two chunks nearest to each end are widened.
+    """
+    def widened(ordered: Column) -> Column:
+        def around(chunk: Column, i: Column) -> Column:
+            start, count = chunk["at"], chunk["lines"]
+            before, after = F.get(ordered, i - 2), F.get(ordered, i + 2)
+            wider = F.struct((start - 1).alias("at"), (count + 1).alias("lines")), F.struct(start.alias("at"), (count + 1).alias("lines"))
+            free = ((start > 0) & F.coalesce(before["at"] + before["lines"] + 2 < start, F.lit(True)),
+                    (start + count < F.size(lines)) & F.coalesce(after["at"] > start + count + 2, F.lit(True)))
+            return F.array(chunk, *[F.when(is_free, c) for is_free, c in zip(free, wider, strict=True)])
+        return F.array_compact(F.flatten(F.transform(ordered, around)))
 
-    return bound(F.transform(lines_of(text), trimmed), lambda lines: bound(
-        F.transform(lines, lambda line: F.length(line) + 1), lambda sizes: bound(
-            F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: bound(
-                reaches(sizes), lambda onward: bound(
-                    reaches(F.reverse(sizes)), lambda back: passages(lines, hashes, onward, back))))))
+    return bound(F.array_sort(chunks), widened)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -74,24 +98,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A passage is a run of at least two lines or sentences with ``SHORTEST``
     characters, or one with at least ``LONG_LINE``, compared byte by byte without its outer
-    white space. Earlier means smaller ``doc_id``, then earlier in the text; of
+    white space. From three lines on its copies are always found, of two most. Earlier means smaller ``doc_id``, then earlier in the text; of
     each removed line an earlier copy stays. Returns the columns of ``docs`` with the
     new ``text``, then ``removed_chunks`` (stretches of removed lines),
     ``removed_chars`` and ``first_doc_ids``, the documents where the removed passages
-    stand first. Null texts stay null and a text may become empty; no document is
+    stand first; columns of these names in ``docs`` are replaced. Null texts stay null and a text may become empty; no document is
     dropped. Rows equal in ``doc_id`` and ``text`` are treated alike.
     """
     columns = [c for c in docs.columns if c not in ("removed_chunks", "removed_chars", "first_doc_ids")]
     known = docs.select(F.struct(*[c for c in columns if c != "text"]).alias("_doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
     hashed = saved(known.where(F.length("text") >= SHORTEST)
-                   .select("_id", "_check", passages_of(F.col("text")).alias("_passages")), "passage-hashes")
+                   .select("_id", "_check", chunks_of(F.col("text")).alias("_passages")), "chunk-hashes")
     each = hashed.select("_id", "_check", F.inline("_passages"))
     # Most passages occur once; only the text of the others is compared.
     # Grouped by more than the join's key, so that the join can split a very common passage over tasks.
     often = each.groupBy("hash", "lines").agg(F.count("*").alias("_times")).where("_times > 1").select("hash")
     likely = (each.join(often, "hash").groupBy("_id", "_check")
               .agg(F.collect_set(F.struct("at", "lines")).alias("_likely")))
-    bodies = bound(lines_of(F.col("text")), lambda lines: F.transform("_likely", lambda p: F.struct(
+    bodies = bound(lines_of(F.col("text")), lambda lines: F.transform(with_neighbours(F.col("_likely"), lines), lambda p: F.struct(
         p["at"].alias("_at"), p["lines"].alias("_lines"),
         trimmed(F.array_join(F.slice(lines, p["at"] + 1, p["lines"]), "")).alias("_body"))))
     # Read from ``_doc``, so that texts are shuffled once for this join and the last one.

@@ -222,3 +222,26 @@ def test_token_files_return_what_was_written(spark, odd_docs):
     texts = dict(ODD)
     assert all(bytes(r.ids) == encode([texts[r.doc_id] or ""])[0] + bytes(4) for r in rows)
     assert [r.start for r in rows] == np.cumsum([0, *[len(r.ids) // 4 for r in rows[:-1]]]).tolist()
+
+
+def test_every_copied_run_of_lines_goes_but_its_first(spark):
+    """Against a plain search on made-up texts: runs of three or more lines that an earlier place holds."""
+    draw = random.Random(8)
+    lines = ["".join(draw.choices("abcdefg", k=30)) + "." for _ in range(2000)]
+    passages = [draw.sample(lines, draw.randrange(3, 9)) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        parts = [draw.sample(lines, 3) for _ in range(3)]
+        parts.insert(1, draw.choice(passages))
+        texts.append([line for part in parts for line in part])
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeats(spark.createDataFrame(
+        [(i, "\n".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")).collect()}
+    seen: set[tuple] = set()
+    singles: set[str] = set()
+    for i, text in enumerate(texts):
+        runs = [tuple(text[at:at + 3]) for at in range(len(text) - 2)]
+        copied = {line for run in runs if run in seen for line in run}
+        seen.update(runs)
+        assert not any(line in rows[i] for line in copied)
+        assert all(line in rows[i] for line in text if line not in singles)
+        singles.update(text)
