@@ -20,7 +20,7 @@ SHORTEST = 40
 #: A chunk has two lines, or up to this many where they are very short.
 MOST_LINES = 4
 #: What ends a line or sentence, with the white space after it.
-LINE_END = r"(?:\n|[.!?] )[ \t\r\n]*"
+LINE_END = r"(?:[.!?](?:[ \n]|\z)|\n)[ \t\r\n]*"
 #: Marks the ends while a text is cut. It is no character and stands in no proper text.
 CUT = "\uffff"
 
@@ -47,21 +47,21 @@ def chunks_of(text: Column) -> Column:
     lines share one.
     """
     def mark(line: Column) -> Column:
-        return bound(trimmed(line), lambda t: F.struct(F.length(t).alias("size"), F.xxhash64(t).alias("hash")))
+        return F.struct(F.length(line).alias("size"), F.xxhash64(line).alias("hash"))
 
     def rolling(marks: Column) -> Callable[[Column, Column], Column]:
         def chunk(first: Column, i: Column) -> Column:
-            lines = F.lit(None)
-            size = first["size"]
-            reached = []
-            for more in range(1, MOST_LINES):
-                size = size + F.get(marks, i + more)["size"]
-                reached.append((size >= SHORTEST, more + 1))
-            for enough, count in reversed(reached):
-                lines = F.when(enough, count).otherwise(lines)
-            return bound(F.when(first["size"] >= LONG_LINE, 1).when(first["size"] > 0, lines), lambda n: F.struct(
-                i.alias("at"), n.alias("lines"),
-                F.when(n.isNotNull(), F.xxhash64(F.slice(marks, i + 1, n))).alias("hash")))
+            following = [F.get(marks, i + more) for more in range(1, MOST_LINES)]
+            size, reached = first["size"], []
+            for mark in following:
+                size = size + mark["size"] + 1
+                reached.append(size >= SHORTEST)
+            lines, hashed = F.when(first["size"] >= LONG_LINE, 1), F.when(first["size"] >= LONG_LINE, first["hash"])
+            for more, enough in enumerate(reached, 1):
+                enough = (first["size"] > 0) & enough
+                lines = lines.when(enough, more + 1)
+                hashed = hashed.when(enough, F.xxhash64(first["hash"], *[m["hash"] for m in following[:more]]))
+            return F.struct(i.alias("at"), lines.alias("lines"), hashed.alias("hash"))
         return chunk
 
     def smallest(chunks: Column) -> Column:
@@ -70,7 +70,8 @@ def chunks_of(text: Column) -> Column:
             return chunk["hash"].isNotNull() & (least[0] | least[1] | (chunk["lines"] == 1))
         return F.filter(chunks, begins)
 
-    return bound(F.transform(lines_of(text), mark), lambda marks: bound(F.transform(marks, rolling(marks)), smallest))
+    # What ends a line is left out here, as it differs between the copies of a last line.
+    return bound(F.transform(F.split(text, LINE_END), mark), lambda marks: bound(F.transform(marks, rolling(marks)), smallest))
 
 
 def with_neighbours(chunks: Column, lines: Column) -> Column:
@@ -80,13 +81,16 @@ def with_neighbours(chunks: Column, lines: Column) -> Column:
     Whether its second or last but one line begins a chunk depends on the text around it, so
     the two chunks nearest to each end are widened.
     """
+    def has_text(i: Column) -> Column:
+        return (i >= 0) & F.coalesce(F.length(trimmed(F.get(lines, i))) > 0, F.lit(False))
+
     def widened(ordered: Column) -> Column:
         def around(chunk: Column, i: Column) -> Column:
             start, count = chunk["at"], chunk["lines"]
             before, after = F.get(ordered, i - 2), F.get(ordered, i + 2)
             wider = F.struct((start - 1).alias("at"), (count + 1).alias("lines")), F.struct(start.alias("at"), (count + 1).alias("lines"))
-            free = ((start > 0) & F.coalesce(before["at"] + before["lines"] + 2 < start, F.lit(True)),
-                    (start + count < F.size(lines)) & F.coalesce(after["at"] > start + count + 2, F.lit(True)))
+            free = (has_text(start - 1) & F.coalesce(before["at"] + before["lines"] + 2 < start, F.lit(True)),
+                    has_text(start + count) & F.coalesce(after["at"] > start + count + 2, F.lit(True)))
             return F.array(chunk, *[F.when(is_free, c) for is_free, c in zip(free, wider, strict=True)])
         return F.array_compact(F.flatten(F.transform(ordered, around)))
 

@@ -132,8 +132,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000) ->
     return fit([np.asarray(c, dtype=np.int64) for c in rows["cells"]], rows["toxic"].to_numpy(dtype=float))
 
 
-def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) from the whole ``text``.
+def toxic_score(text: Column, model: FactorizationMachine) -> Column:
+    """How likely the whole ``text`` is toxic, from 0 to 1.
 
     Null and empty texts get the score of a text without known words.
     """
@@ -141,8 +141,13 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype=float)
 
-    clean = docs.drop("score", "predicted")
-    return clean.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score(text)
+
+
+def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """Add ``score`` and ``predicted`` (1 from 0.5 on); columns of these names are replaced."""
+    clean = docs.drop("score", "predicted").withColumn("score", toxic_score(F.col("text"), model))
+    return clean.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +159,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the model doesn't call toxic."""
+    """The documents that the model doesn't call toxic, with all their columns. Null and empty texts are judged too."""
     model = train_toxicity(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
-    return with_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return docs.where(toxic_score(F.col("text"), model) < 0.5)

@@ -245,3 +245,10 @@ def test_every_copied_run_of_lines_goes_but_its_first(spark):
         assert not any(line in rows[i] for line in copied)
         assert all(line in rows[i] for line in text if line not in singles)
         singles.update(text)
+
+
+def test_the_first_copy_stays_beside_blank_lines(spark):
+    text = "\n\n" + "a first sentence of some length. " * 2 + "another sentence of some length.\n\n"
+    rows = line_dedup.remove_repeats(spark.createDataFrame([(1, text.replace("first", "1st", 1)), (2, "x. \n" + text)], "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in rows.collect()}
+    assert kept[1] == text.replace("first", "1st", 1) and "another" not in kept[2] and "a first" in kept[2]
