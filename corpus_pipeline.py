@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, in five stored stages."""
+"""From raw documents to packed training sequences, in five stored stages.
+
+Documents need ``doc_id`` and ``text``; other columns, whatever their names, are kept up
+to the last stage. Null and empty texts pass all stages and are packed as a lone end token. Of
+repeated rows only the first keeps its text in the second stage, unless they share an id too.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,9 @@ from pluvial.llm.units import read_text, tokenizer_path
 
 
 def recounted(docs: DataFrame) -> DataFrame:
-    """Set ``n_chars`` to the length of the present text."""
+    """Set ``n_chars``, if there is one, to the length of the present text."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -21,8 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages that an earlier document holds; every document stays, if with less text."""
-    return recounted(line_dedup.remove_repeats(docs).select(docs.columns))
+    """Remove passages that earlier documents hold, and documents that are little else.
+
+    As in the next stage, a document that shares four fifths of its text counts as a copy.
+    """
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    cut = line_dedup.remove_repeats(whole)
+    left = F.length(line_dedup.trimmed(F.col("text")))
+    cut = cut.where((F.col("removed_chunks") == 0) | (left * 5 > left + F.col("removed_chars")))
+    return recounted(cut.select(*[F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
