@@ -110,7 +110,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dropped. Rows equal in ``doc_id`` and ``text`` are treated alike.
     """
     columns = [c for c in docs.columns if c not in ("removed_chunks", "removed_chars", "first_doc_ids")]
-    known = docs.select(F.struct(*[c for c in columns if c != "text"]).alias("_doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
+    # In an array and read through ``kept_column``, the other columns look alike to both joins with ``known``, so that
+    # Spark shuffles the texts once for both.
+    others = F.array(F.struct("doc_id", *[c for c in columns if c not in ("doc_id", "text")])).alias("_doc")
+    known = docs.select(others, "text", F.xxhash64("doc_id", "text").alias("_id"), F.hash("text").alias("_check"))
+
+    def kept_column(name: str) -> Column:
+        return F.get(F.transform("_doc", lambda doc: doc[name]), F.lit(0)).alias(name)
+
     hashed = saved(known.where(F.length("text") >= SHORTEST)
                    .select("_id", "_check", chunks_of(F.col("text")).alias("_passages")), "chunk-hashes")
     each = hashed.select("_id", "_check", F.inline("_passages"))
@@ -122,9 +129,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bodies = bound(lines_of(F.col("text")), lambda lines: F.transform(with_neighbours(F.col("_likely"), lines), lambda p: F.struct(
         p["at"].alias("_at"), p["lines"].alias("_lines"),
         trimmed(F.array_join(F.slice(lines, p["at"] + 1, p["lines"]), "")).alias("_body"))))
-    # Read from ``_doc``, so that texts are shuffled once for this join and the last one.
     passages = (known.join(likely, ["_id", "_check"])
-                .select(F.col("_doc.doc_id").alias("doc_id"), "_id", "_check", F.inline(bodies))
+                .select(kept_column("doc_id"), "_id", "_check", F.inline(bodies))
                 # Never null, which spares a filter that would compute it a second time.
                 .withColumn("_digest", F.coalesce(F.unhex(F.md5(F.col("_body").cast("binary"))), F.lit(b""))))
     # Grouping by the text itself compares bytes; the digest stands for it afterwards.
@@ -146,7 +152,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)), ""))
     stretches = F.size(F.filter(F.transform("_gone", lambda at, i: F.equal_null(F.get("_gone", i - 1), at - 1)), lambda follows: ~follows))
     return (joined.withColumn("_new", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-            .select(*[F.col("_new").alias("text") if c == "text" else F.col("_doc").getField(c).alias(c) for c in columns],
+            .select(*[F.col("_new").alias("text") if c == "text" else kept_column(c) for c in columns],
                     F.when(F.col("_gone").isNull(), 0).otherwise(stretches).alias("removed_chunks"),
                     F.coalesce(F.length("text") - F.length("_new"), F.lit(0)).alias("removed_chars"),
                     F.coalesce("first_doc_ids", F.array()).alias("first_doc_ids")))
