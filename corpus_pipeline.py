@@ -32,7 +32,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     As in the next stage, a document that shares four fifths of its text counts as a copy.
     """
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    whole = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
     cut = line_dedup.remove_repeats(whole)
     left = F.length(line_dedup.trimmed(F.col("text")))
     cut = cut.where((F.col("removed_chunks") == 0) | (left * 5 > left + F.col("removed_chars")))
