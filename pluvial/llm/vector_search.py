@@ -16,19 +16,20 @@ QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
 #: Cells into which the range of a dimension is cut in the approximation.
 CELL_BITS = 4
-#: Larger components count as this much, so that scores stay exact in 64 bits.
-LARGEST = 1 << 22
+#: Larger components after scaling are refused, as their scores may not fit 64 bits.
+LARGEST = 1 << 26
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the components times ``scale``, rounded down, as ``v``.
 
     Leaves out vectors that are null or hold a null, NaN or infinite
-    component. Components beyond +-2 ** 22 after scaling count as that.
+    component. Fails on components beyond +-``LARGEST`` after scaling, with which scores of up to
+    2,048 dimensions could leave the range of a long.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    floor = F.transform("embedding", lambda x: F.floor(
-        F.least(F.greatest(x.cast("double") * scale, F.lit(-float(LARGEST))), F.lit(float(LARGEST)))))
+    floor = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double") * scale) <= LARGEST, F.floor(x.cast("double") * scale))
+                        .otherwise(F.raise_error(F.concat(F.lit("vector component too large for exact scores: "), x.cast("string")))))
     return vectors.where(F.col("embedding").isNotNull() & usable).select("vec_id", floor.alias("v"))
 
 
@@ -37,7 +38,7 @@ class ApproximationFile:
 
     def __init__(self, vectors: np.ndarray):
         self.exact = vectors
-        low, high = vectors.min(0), vectors.max(0)
+        low, high = vectors.min(0).astype(float), vectors.max(0).astype(float)
         self.edges = low + np.outer(np.arange((1 << CELL_BITS) + 1), (high - low) / (1 << CELL_BITS))
         span = np.where(high > low, high - low, 1)
         cell = ((vectors - low) * (1 << CELL_BITS) / span).astype(np.int16)
@@ -47,6 +48,7 @@ class ApproximationFile:
         """For each query and candidate, the most that their product can be."""
         dims = np.arange(self.exact.shape[1])
         low, high = self.edges[self.cells, dims], self.edges[self.cells + 1, dims]
+        queries = queries.astype(float)
         bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
         return bounds + 1e-9 * (np.abs(queries) @ np.abs(self.edges).max(0))[:, None] + 1
 
@@ -90,7 +92,7 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     offered = candidates.select("vec_id", "v", F.lit(False).alias("asks"), every_query_block.alias("q"), block.alias("c"))
 
     def matrix(rows: pd.Series, width: int) -> np.ndarray:
-        out = np.zeros((len(rows), width))
+        out = np.zeros((len(rows), width), dtype=np.int64)
         for i, v in enumerate(rows):
             out[i, :len(v)] = v
         return out

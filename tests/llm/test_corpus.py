@@ -252,3 +252,15 @@ def test_the_first_copy_stays_beside_blank_lines(spark):
     rows = line_dedup.remove_repeats(spark.createDataFrame([(1, text.replace("first", "1st", 1)), (2, "x. \n" + text)], "doc_id long, text string"))
     kept = {r.doc_id: r.text for r in rows.collect()}
     assert kept[1] == text.replace("first", "1st", 1) and "another" not in kept[2] and "a first" in kept[2]
+
+
+def test_large_components_are_scored_exactly(spark):
+    rows = [(0, [1.0, 1.0]), (1, [20_000.0, 0.5]), (2, [30_000.0, 0.25]), (3, [30_000.0, 0.5]), (4, [-200_000.0, 200_000.25])]
+    table = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = [tuple(r) for r in vector_search.search(table, table).orderBy("query_id", "rank").collect()]
+    whole = {i: [int(x * 256 // 1) for x in v] for i, v in rows}
+    want = [(q, rank + 1, i, -score) for q in whole for rank, (score, i) in enumerate(sorted(
+        (-sum(a * b for a, b in zip(whole[q], whole[i], strict=True)), i) for i in whole if i != q))]
+    assert got == want
+    with pytest.raises(Exception, match="too large for exact scores"):
+        vector_search.integer_vectors(spark.createDataFrame([(1, [1e9])], "vec_id long, embedding array<double>")).collect()
