@@ -80,6 +80,55 @@ def weather_freshness(daily: DataFrame, locations: DataFrame, as_of: dt.date) ->
             .withColumn("lag_days", F.datediff(F.lit(as_of), F.col("last_run_date")).cast("int")))
 
 
+def load_history(payload_rows: DataFrame) -> DataFrame:
+    """Daily rows load by load: one per city, date and run day, and the run day that superseded it.
+
+    ``payload_rows`` are payload-day rows with ``payload_id`` and ``fetched_at``. The run day is the
+    local (UTC+05:30) calendar day of the fetch; of several fetches on it the latest counts.
+    """
+    local_day = F.date_from_unix_date(F.floor((F.unix_micros("fetched_at") / 1_000_000 + 19_800) / 86_400).cast("int"))
+    latest = (Window.partitionBy("city", "date", "pipeline_run_date")
+              .orderBy(F.desc("fetched_at"), F.desc("payload_id")))
+    nights = Window.partitionBy("city", "date").orderBy("pipeline_run_date")
+    return (payload_rows.withColumn("pipeline_run_date", local_day)
+            .withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+            .withColumn("superseded_on", F.lead("pipeline_run_date").over(nights))
+            .select(*schemas.WEATHER_DAILY_COLUMNS, "superseded_on"))
+
+
+def as_of_night(history: DataFrame, night: dt.date) -> DataFrame:
+    """The daily table as it stood after ``night``: at most one row per city and date."""
+    stood = (F.col("pipeline_run_date") <= F.lit(night)) & (F.col("superseded_on").isNull() | (F.col("superseded_on") > F.lit(night)))
+    return history.where(stood).select(schemas.WEATHER_DAILY_COLUMNS)
+
+
+def backfill(daily: DataFrame, locations: DataFrame, payload_rows: DataFrame, feed_rows: DataFrame, start: dt.date,
+             end: dt.date) -> DataFrame:
+    """A row for every registry city and date that the stored table lacks, filled from landed data where possible.
+
+    ``source`` says whether a payload or the hourly feed filled it. Dates that neither knows carry the
+    unbroken range to fetch (``fetch_start`` to ``fetch_end``).
+    """
+    key = ["city", "date"]
+    calendar = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")
+    missing = locations.select("city", calendar).join(daily.select(key).distinct(), key, "left_anti")
+    values = [c for c in schemas.WEATHER_DAILY_COLUMNS if c not in key]
+
+    def offered(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("date").between(F.lit(start), F.lit(end))).select(*key, F.struct(*values).alias(name))
+
+    filled = (missing.join(offered(payload_rows, "payload"), key, "left").join(offered(feed_rows, "feed"), key, "left")
+              .withColumn("source", F.when(F.col("payload").isNotNull(), "payload").when(F.col("feed").isNotNull(), "feed").otherwise("none"))
+              .withColumn("_row", F.coalesce("payload", "feed")))
+    # Dates of an unbroken run differ from their rank by the same number.
+    to_fetch = F.col("source") == "none"
+    rank = F.row_number().over(Window.partitionBy("city", "source").orderBy("date"))
+    run = Window.partitionBy("city", "source", "_run")
+    return (filled.withColumn("_run", F.date_sub("date", rank))
+            .withColumns({"fetch_start": F.when(to_fetch, F.min("date").over(run)), "fetch_end": F.when(to_fetch, F.max("date").over(run))})
+            .select(*key, "source", *[F.col(f"_row.{c}").alias(c) for c in values], "fetch_start", "fetch_end"))
+
+
 def nightly_load_history(daily: DataFrame, as_of: dt.date) -> DataFrame:
     """Per night from the first load on: rows and cities stored, rows stored twice, and cities missed.
 

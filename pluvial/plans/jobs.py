@@ -330,6 +330,20 @@ def hourly_daily_load(spark: SparkSession, data_dir: str, run_date: dt.date = RE
                                    target, run_date)
 
 
+def weather_history_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return loads.weather_history_rebuild(spark, _t(spark, data_dir, "weather_payloads"), _t(spark, data_dir, "locations"),
+                                         target or fresh_path(spark, "weather-history"))
+
+
+def weather_backfill(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = REPORT_DAY,
+                     target: str | None = None) -> DataFrame:
+    """Holes of the stored table; the filled rows are appended to ``target`` (a new table by default)."""
+    work = fresh_path(spark, "backfill")
+    return loads.weather_backfill(spark, _t(spark, data_dir, "weather_daily"), _t(spark, data_dir, "locations"),
+                                  _t(spark, data_dir, "weather_payloads"), _t(spark, data_dir, "hourly_readings"),
+                                  target or f"{work}/weather-daily", start, end, REPORT_DAY, work)
+
+
 def channel_daily_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_path(spark, "channel-current")
     return loads.channel_daily_merge(spark, _t(spark, data_dir, "channel_daily"), target)

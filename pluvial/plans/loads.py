@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvial import schemas
-from pluvial.operators import channels
+from pluvial.operators import channels, stored
 from pluvial.operators.daily import latest_readings, scored_daily
 from pluvial.operators.payload_daily import payload_daily_rows, run_summary_from_batch
 from pluvial.plans import tables
@@ -24,6 +25,8 @@ from pluvial.sources import payloads as payload_src
 from pluvial.sources.tables import read_daily_table
 
 log = logging.getLogger(__name__)
+#: The daily table load by load: its columns, and the run day that superseded each row.
+HISTORY = T.StructType([*schemas.WEATHER_DAILY.fields, T.StructField("superseded_on", T.DateType())])
 
 
 class EmptyLoadError(RuntimeError):
@@ -145,6 +148,32 @@ def hourly_daily_rows(hourly: DataFrame, locations: DataFrame, run_date: dt.date
     return scored_daily(latest_readings(registered), locations, run_date)
 
 
+def weather_backfill(spark: SparkSession, daily: DataFrame, locations: DataFrame, payloads: DataFrame, hourly: DataFrame,
+                     target: str, start: dt.date, end: dt.date, run_date: dt.date, work: str) -> DataFrame:
+    """Fill the holes of the stored ``daily`` table from landed data and plan fetches for the rest.
+
+    Appends the filled rows to the table at ``target`` and writes one request per city and range
+    still to fetch to ``work``/requests. Returns all holes (see ``stored.backfill``).
+    """
+    batch = latest_per_key(payload_daily_rows(payload_src.decode_payloads(payloads), locations, run_date))
+    holes = staged(stored.backfill(daily, locations, batch, hourly_daily_rows(hourly, locations, run_date), start, end),
+                   f"{work}/holes")
+    tables.append_daily(holes.where("source != 'none'").select(schemas.WEATHER_DAILY_COLUMNS), target)
+    ranges = holes.where("source = 'none'").select("city", F.col("fetch_start").alias("start_date"), F.col("fetch_end").alias("end_date"))
+    ranges.distinct().write.mode("overwrite").parquet(f"{work}/requests")
+    return holes
+
+
+def weather_history_rebuild(spark: SparkSession, payloads: DataFrame, locations: DataFrame, target: str) -> DataFrame:
+    """Rebuild the daily table load by load from every landed payload and switch readers of ``target`` to it at once.
+
+    ``stored.as_of_night`` reads the result as it stood after any night.
+    """
+    rows = payload_daily_rows(payload_src.decode_payloads(payloads), locations, F.lit(None).cast("date"))
+    tables.write_table(stored.load_history(rows), target)
+    return read_daily_table(spark, target, HISTORY)
+
+
 def hourly_daily_load(spark: SparkSession, hourly: DataFrame, locations: DataFrame, target: str,
                       run_date: dt.date) -> DataFrame:
     """Build the daily table from the hourly feed and write it partitioned by date."""
