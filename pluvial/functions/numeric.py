@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type readings are summed in: exact for values with up to 6 decimals, and wide
-# enough that a garbage reading cannot overflow it.
-READING_DECIMAL = "decimal(28,6)"
+# Decimal type readings are summed in: exact for values with up to 12 decimals, and wide
+# enough for every reading below READING_LIMIT.
+READING_DECIMAL = "decimal(28,12)"
 # Decimal type stored 2-dp values are read as by the reports.
 REPORT_DECIMAL = "decimal(18,2)"
 

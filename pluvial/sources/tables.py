@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,9 @@ def published_parts(spark: SparkSession, path: str) -> tuple[int, list]:
         log = spark.read.schema("date date, load string, version long").parquet(f"{path}/versions")
     except AnalysisException:
         return 0, []
-    newest = log.agg(F.max("version")).first()[0] or 0
-    return newest, log.where(F.col("version") == newest).select("date", "load").collect()
+    # Folder names tell the versions, so only the newest list is read however many there are.
+    newest = max((int(v) for file in log.inputFiles() for v in re.findall(r"/version=(\d+)/", file)), default=0)
+    return newest, log.where(F.col("version") == newest).select("date", "load").collect() if newest else []
 
 
 def read_daily_table(spark: SparkSession, path: str, schema: T.StructType = schemas.WEATHER_DAILY) -> DataFrame:

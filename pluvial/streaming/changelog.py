@@ -3,24 +3,24 @@
 Each micro-batch writes its rows to its own folder ``<table>/batch_id=<n>``
 with overwrite. When a query restarts from its checkpoint, Spark replays an
 uncommitted batch under the same id, and the replay replaces that folder
-instead of adding rows, so output is neither lost nor doubled. Readers take
-the newest batch's row for each key (``current_rows``).
+instead of adding rows, so output is neither lost nor doubled. This suits rows that never
+change; changing ones go to a table through ``pluvial.plans.tables.merge_changes``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's rows to their folder; returns them as read from there alone."""
+    path = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -31,10 +31,3 @@ def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     except AnalysisException:
         return spark.createDataFrame([], full)
 
-
-def current_rows(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The row of the newest batch for each key, without the batch column."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (read_all(spark, table, schema)
-            .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select([f.name for f in schema.fields]))

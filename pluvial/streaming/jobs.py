@@ -1,9 +1,10 @@
 """Structured Streaming versions of the loads and the freshness view.
 
 Each job reads a folder of landed Parquet files as a stream, keeps its
-progress in a checkpoint under the shared checkpoint folder, and writes
-every micro-batch through ``changelog.write_batch`` so that a restart from
-the checkpoint neither loses nor doubles output. ``run`` drives a query to
+progress in a checkpoint under the shared checkpoint folder. Decoded payloads never change
+and are appended; everything else is merged into tables that always hold
+one row per key, so reading them costs the same after any number of batches.
+A restart from the checkpoint neither loses nor doubles output. ``run`` drives a query to
 the end of the available input (``availableNow``); a long-running
 deployment would use a processing-time trigger instead.
 """
@@ -13,16 +14,17 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvial import schemas
 from pluvial.operators import channels
 from pluvial.operators.daily import local_day, scored_daily
-from pluvial.plans.tables import batch_dates
+from pluvial.plans.tables import batch_dates, merge_changes, read_table_or_empty
 from pluvial.session import fresh_path
 from pluvial.sources import payloads as payload_src
+from pluvial.sources.tables import read_daily_table, read_table
 from pluvial.streaming import changelog
 
 
@@ -65,15 +67,15 @@ REJECTS_OUT = T.StructType([T.StructField("payload_id", T.LongType()), T.StructF
 
 
 def payload_stream_ingest(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> None:
-    """Decode each new payload once (ids de-duplicated across the whole stream)."""
+    """Decode each new payload (ids de-duplicated across the whole stream, after decoding, so no body is shuffled)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        decoded = payload_src.decode_payloads(batch).persist()
+        decoded = batch.persist()
         changelog.write_batch(payload_src.explode_hourly(decoded), paths.output, batch_id)
         changelog.write_batch(payload_src.rejected_payloads(decoded).select(REJECTS_OUT.fieldNames()),
                               paths.quarantine, batch_id)
         decoded.unpersist()
 
-    run(stream.dropDuplicates(["payload_id"]).writeStream.foreachBatch(each)
+    run(payload_src.decode_payloads(stream).writeStream.foreachBatch(each)
         .option("checkpointLocation", paths.checkpoint))
 
 
@@ -91,7 +93,6 @@ HOUR_ROWS = T.StructType([T.StructField("city", T.StringType()), T.StructField("
                           T.StructField("time", T.StringType())]
                          + [T.StructField(m, T.DoubleType()) for m in schemas.MEASURES]
                          + [T.StructField("fetched_at", T.TimestampType())])
-DAILY_CHANGES = T.StructType(list(schemas.WEATHER_DAILY.fields) + [T.StructField("_deleted", T.BooleanType())])
 
 
 def _latest_hour_key() -> Column:
@@ -107,43 +108,34 @@ def hourly_stream_daily(spark: SparkSession, stream: DataFrame, locations: DataF
 
     Spark's streaming state keeps the latest landing of every city-hour
     (``max_by`` over the landing order), all in the JVM. Each micro-batch
-    appends its changed hours to an hours changelog partitioned by date,
-    then recomputes only the touched days from the newest version of each
-    of their hours (reading just those date partitions), with the same
-    transform as the batch load. A day whose latest readings lost their
-    temperature is written as deleted.
+    merges its changed hours into a table by date, then recomputes only the touched
+    days from it, with the same transform as the batch load. A day whose latest
+    readings lost their temperature is removed. Times without a calendar day are left out.
     """
     registered = (stream.join(locations.select("city"), "city", "left_semi")
-                  .withColumn("date", local_day(F.col("time"))))
+                  .withColumn("date", local_day(F.col("time"))).where(F.col("date").isNotNull()))
     value = F.struct(*[F.col(m) for m in schemas.MEASURES], F.col("fetched_at"))
     latest = (registered.groupBy("city", "date", "time")
               .agg(F.max_by(value, _latest_hour_key()).alias("_v"))
               .select("city", "date", "time", *[F.col(f"_v.{m}").alias(m) for m in schemas.MEASURES],
                       F.col("_v.fetched_at").alias("fetched_at")))
-    hours_table = f"{paths.output}/_hours"
+    hours_table = f"{paths.output}/hours"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        changed = f"{hours_table}/{changelog.BATCH_COLUMN}={batch_id}"
-        batch.write.mode("overwrite").partitionBy("date").parquet(changed)
-        touched = spark.read.schema(HOUR_ROWS).parquet(changed).select("city", "date").distinct()
-        dates = batch_dates(touched)
-        versions = changelog.read_all(spark, hours_table, HOUR_ROWS).where(F.col("date").isin(dates))
-        current = versions.join(touched, ["city", "date"], "left_semi")
-        newest = Window.partitionBy("city", "time").orderBy(F.col(changelog.BATCH_COLUMN).desc())
-        hours = (current.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-                 .drop("_r", changelog.BATCH_COLUMN))
-        scored = scored_daily(hours, locations, F.current_date())
-        out = (touched.join(scored, ["city", "date"], "left")
-               .withColumn("_deleted", F.col("temp_mean_c").isNull())
-               .select(DAILY_CHANGES.fieldNames()))
-        changelog.write_batch(out, f"{paths.output}/days", batch_id)
+        changed, load = changelog.write_batch(batch, f"{paths.output}/changes", batch_id), f"batch-{batch_id}"
+        dates = batch_dates(changed)
+        merge_changes(changed, changed.select("city", "date", "time"), dates, hours_table, load, HOUR_ROWS)
+        touched = changed.select("city", "date").distinct()
+        hours = (read_daily_table(spark, hours_table, HOUR_ROWS).where(F.col("date").isin(dates))
+                 .join(touched, ["city", "date"], "left_semi"))
+        merge_changes(scored_daily(hours, locations, F.current_date()), touched, dates, f"{paths.output}/days", load,
+                      schemas.WEATHER_DAILY)
 
     run(latest.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
 
 
 def streamed_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = changelog.current_rows(spark, f"{paths.output}/days", DAILY_CHANGES, ["city", "date"])
-    return rows.where(~F.col("_deleted")).select(schemas.WEATHER_DAILY_COLUMNS)
+    return read_table_or_empty(spark, f"{paths.output}/days")
 
 
 # -- ad facts -> daily totals per brand and channel ------------------------------
@@ -168,66 +160,70 @@ def channel_stream_totals(spark: SparkSession, stream: DataFrame, paths: StreamP
 
     Spark's streaming state keeps the latest landing of every fact key
     (brand, channel, city, date), ranked as in the batch merge. Each
-    micro-batch appends its changed facts to a facts changelog partitioned
-    by date and re-sums only the touched brand-channel-dates from the newest
-    version of each fact, reading just those date partitions.
+    micro-batch merges its changed facts into a table by date and re-sums only the touched
+    brand-channel-dates from it. Facts without a date have no daily total.
     """
     measures = ["spend", "impressions", "clicks", "conversions"]
     value = F.struct(*[F.col(m) for m in measures], F.col("loaded_at"))
-    latest = (stream.groupBy(*schemas.CHANNEL_KEY)
+    latest = (stream.where(F.col("date").isNotNull()).groupBy(*schemas.CHANNEL_KEY)
               .agg(F.max_by(value, _latest_fact_key()).alias("_v"))
               .select(*schemas.CHANNEL_KEY, *[F.col(f"_v.{m}").alias(m) for m in measures],
                       F.col("_v.loaded_at").alias("loaded_at")))
-    facts_table = f"{paths.output}/_facts"
+    facts_table = f"{paths.output}/facts"
     group = ["brand", "channel", "date"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        changed = f"{facts_table}/{changelog.BATCH_COLUMN}={batch_id}"
-        batch.write.mode("overwrite").partitionBy("date").parquet(changed)
-        touched = spark.read.schema(FACT_ROWS).parquet(changed).select(*group).distinct()
-        dates = batch_dates(touched)
-        versions = changelog.read_all(spark, facts_table, FACT_ROWS).where(F.col("date").isin(dates))
-        newest = Window.partitionBy(*schemas.CHANNEL_KEY).orderBy(F.col(changelog.BATCH_COLUMN).desc())
-        current = (versions.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-                   .join(touched, group, "left_semi"))
+        changed, load = changelog.write_batch(batch, f"{paths.output}/changes", batch_id), f"batch-{batch_id}"
+        dates = batch_dates(changed)
+        merge_changes(changed, changed.select(*schemas.CHANNEL_KEY), dates, facts_table, load, FACT_ROWS)
+        touched = changed.select(*group).distinct()
+        same = [F.equal_null(f"f.{key}", f"t.{key}") for key in group]
+        current = (read_daily_table(spark, facts_table, FACT_ROWS).where(F.col("date").isin(dates)).alias("f")
+                   .join(touched.alias("t"), same, "left_semi"))
         totals = (current.groupBy(*group)
                   .agg(F.sum("spend").cast("decimal(28,2)").alias("spend"), F.sum("impressions").alias("impressions"),
                        F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions")))
-        changelog.write_batch(totals, f"{paths.output}/totals", batch_id)
+        merge_changes(totals, touched, dates, f"{paths.output}/totals", load, TOTALS)
 
     run(latest.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", paths.checkpoint))
 
 
 def streamed_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return changelog.current_rows(spark, f"{paths.output}/totals", TOTALS, ["brand", "channel", "date"])
+    return read_table_or_empty(spark, f"{paths.output}/totals", TOTALS)
 
 
 # -- sync log -> connector freshness --------------------------------------------
 
 SYNC_INSTANTS = T.StructType([T.StructField("brand", T.StringType()), T.StructField("channel", T.StringType()),
                               T.StructField("synced_at", T.TimestampType()),
-                              T.StructField("_disc", T.BooleanType()), T.StructField("_err", T.StringType())])
+                              T.StructField("_disc", T.BooleanType()), T.StructField("_err", T.StringType()),
+                              T.StructField("date", T.DateType())])
 
 
 def channel_stream_freshness(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> None:
     """Fold sync reports per pair and instant with Spark's own streaming state.
 
     Out-of-order reports simply update their instant; the freshness view
-    picks each pair's latest instant when it is read.
+    picks each pair's latest instant when it is read. Instants are stored by day, those
+    without a time under the first day of 1970.
     """
+    day = F.coalesce(F.to_date("synced_at"), F.lit(dt.date(1970, 1, 1)))
     per_instant = (stream.groupBy("brand", "channel", "synced_at")
                    .agg(F.bool_or(~F.col("connected")).alias("_disc"),
-                        F.min(F.when(~F.col("connected"), F.col("error"))).alias("_err")))
+                        F.min(F.when(~F.col("connected"), F.col("error"))).alias("_err"))
+                   .withColumn("date", day))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.select(SYNC_INSTANTS.fieldNames()), paths.output, batch_id)
+        changed = changelog.write_batch(batch, f"{paths.output}/changes", batch_id)
+        merge_changes(changed, changed.select("brand", "channel", "synced_at"), batch_dates(changed), paths.output,
+                      f"batch-{batch_id}", SYNC_INSTANTS)
 
     run(per_instant.writeStream.outputMode("update").foreachBatch(each)
         .option("checkpointLocation", paths.checkpoint))
 
 
 def streamed_freshness(spark: SparkSession, paths: StreamPaths, now: dt.datetime) -> DataFrame:
-    instants = changelog.current_rows(spark, paths.output, SYNC_INSTANTS, ["brand", "channel", "synced_at"])
+    instants = read_table_or_empty(spark, paths.output, SYNC_INSTANTS)
     pairs = instants.select(*channels.PAIR).distinct()
     seen = instants.where(F.col("synced_at") <= F.lit(now))
     latest = F.max_by(F.struct("synced_at", "_disc", "_err"), F.col("synced_at"))
@@ -251,7 +247,6 @@ def payload_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_stream_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pluvial.sources.tables import read_table
     paths = StreamPaths.fresh(spark, "hourly-stream")
     hourly_stream_daily(spark, _source(spark, data_dir, "hourly_readings"), read_table(spark, data_dir, "locations"),
                         paths)

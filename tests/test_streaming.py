@@ -14,7 +14,7 @@ from pluvial import schemas
 from pluvial.operators import channels
 from pluvial.plans import loads
 from pluvial.sources import payloads as P
-from pluvial.sources.tables import read_table
+from pluvial.sources.tables import read_daily_table, read_table
 from pluvial.streaming import jobs as S
 from tests.conftest import data_root
 from tests.oracle import spark_rows
@@ -133,3 +133,22 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, sf0001, tmp_pa
     assert many.count() == one.count() > 0
     columns = [c for c in one.columns if c != "pipeline_run_date"]
     assert one.select(columns).exceptAll(many.select(columns)).isEmpty()
+
+
+def test_batches_read_one_version_of_each_date(spark):
+    """Hand-made readings of two days, corrected again and again; the last correction takes a day away."""
+    locations = spark.createDataFrame([("Pune", 18.5, 73.9)], schemas.LOCATIONS)
+    landing, paths = tempfile.mkdtemp(prefix="pluvial-landing-"), _paths()
+    read = []
+    for batch, temperature in enumerate([20.0, 21.0, 22.0, 23.0, None]):
+        seen = dt.datetime(2026, 5, 3, batch, tzinfo=dt.timezone.utc)
+        days = ["2026-05-01", "2026-05-02"] if batch == 0 else ["2026-05-01"]
+        rows = [("Pune", f"{day}T05:00", temperature, 0.0, 5.0, 50.0, seen) for day in days]
+        spark.createDataFrame(rows, schemas.HOURLY_READINGS).coalesce(1).write.mode("append").parquet(landing)
+        S.hourly_stream_daily(spark, _stream_from(spark, landing, schemas.HOURLY_READINGS), locations, paths)
+        hours = read_daily_table(spark, f"{paths.output}/hours", S.HOUR_ROWS)
+        read.append(hours.select(F.input_file_name().alias("file")).distinct().count())
+        want = {dt.date(2026, 5, 1): temperature, dt.date(2026, 5, 2): 20.0}
+        got = {r.date: r.temp_mean_c for r in S.streamed_daily(spark, paths).collect()}
+        assert got == {day: value for day, value in want.items() if value is not None}
+    assert read == [2] * 5
