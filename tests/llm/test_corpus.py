@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -264,3 +265,21 @@ def test_large_components_are_scored_exactly(spark):
     assert got == want
     with pytest.raises(Exception, match="too large for exact scores"):
         vector_search.integer_vectors(spark.createDataFrame([(1, [1e9])], "vec_id long, embedding array<double>")).collect()
+
+
+def test_repeated_vectors_and_ids_match_brute_force(spark, monkeypatch):
+    """One vector holds a third of all rows, some ids repeat, and lengths differ."""
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 20)
+    draw = random.Random(8)
+    rows = [(i % 90, [0.5, 0.25, -1.0] if i % 3 == 0 else [draw.uniform(-9, 900) for _ in range(draw.randrange(5))]) for i in range(120)]
+    rows += [(7, [1000.0] * 4)] * 9
+    table = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = [tuple(r) for r in vector_search.search(table.where("vec_id < 30"), table).collect()]
+    whole = [(i, [math.floor(x * 256) for x in v]) for i, v in rows]
+    want = []
+    for query in range(30):
+        asked = min(v for i, v in whole if i == query)
+        best = sorted((-sum(a * b for a, b in zip(asked, v, strict=False)), i) for i, v in whole if i != query)[:5]
+        want += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(got) == want
+    assert vector_search.search(table.limit(0), table).isEmpty() and vector_search.search(table, table.limit(0)).isEmpty()
