@@ -15,7 +15,7 @@ from pluvial.llm.common import corpus_table, saved
 #: The white space that does not count when texts are compared.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Distinct texts that a bucket holds before it splits, and the most bits a directory uses.
-BUCKET_TEXTS = 20_000
+BUCKET_TEXTS = 2_000
 DEEPEST = 20
 #: Bytes of distinct texts that a task holds while it folds copies together.
 HELD_BYTES = 32 << 20
@@ -151,7 +151,8 @@ def mark_copies(docs: DataFrame, capacity: int = BUCKET_TEXTS) -> DataFrame:
         lambda rows: fold_copies(rows, directory),
         "bucket int, digest binary, text binary, n_chars long, doc_id long, copies long")
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owned = (entries.repartition(owners, "bucket", F.substring("digest", 1, 8))
+    # A bucket is a range of hash keys, and one task owns all of it.
+    owned = (entries.repartition(owners, "bucket")
              .sortWithinPartitions("bucket", "digest"))
     index = saved(owned.mapInArrow(own_buckets, "bucket int, digest binary, keep_id long, group_size long"),
                   "text-index")

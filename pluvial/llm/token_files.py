@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
 
     Each document is closed with ``end_id``; null texts are empty and null
     ids come first. Returns the stored list of files: part, file, path,
-    documents and tokens; (part, file) is the order. A file gets its name only when
+    documents, tokens and the range of ids; (part, file) is the order. A file gets its name only when
     whole, and names belong to one attempt, so a task that runs twice leaves
     an unlisted file and no damage.
     """
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     with store.open_output_stream(f"{root}/{digest.hex()}.dict") as out:
         out.write(dictionary)
     closing = int(end_id).to_bytes(4, "little")
-    listed = "part int, file int, path string, documents long, tokens long"
+    listed = "part int, file int, path string, documents long, tokens long, first_id long, last_id long"
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = store_of(folder)
@@ -103,9 +103,11 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
             with store.open_output_stream(path + ".tmp") as out:
                 out.write(file_bytes(frames, index, width, digest))
             store.move(path + ".tmp", path)
+            known = [entry[0] for entry in index if entry[1]]
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "file": pa.array([number], pa.int32()), "path": [path],
-                "documents": [len(index)], "tokens": [sum(entry[3] for entry in index)]})
+                "documents": [len(index)], "tokens": [sum(entry[3] for entry in index)],
+                "first_id": pa.array([min(known, default=None)], pa.int64()), "last_id": pa.array([max(known, default=None)], pa.int64())})
 
         for batch in rows:
             doc_ids = iter(batch.column("doc_id").to_pylist())
@@ -128,6 +130,44 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     return saved(ordered.mapInArrow(write, listed), "token-files")
 
 
+def read_dictionary(store: fs.FileSystem, root: str, mark: bytes, digest: bytes, path: str) -> zstandard.ZstdCompressionDict | None:
+    """The dictionary that a file's header names, checked."""
+    with store.open_input_stream(f"{root}/{digest.hex()}.dict") as file:
+        dictionary = file.read()
+    if mark != MARK or hashlib.sha256(dictionary).digest() != digest:
+        raise ValueError(f"{path} doesn't match its dictionary")
+    return zdict(dictionary)
+
+
+def read_documents(files: DataFrame, folder: str, doc_ids: Sequence[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` of the wanted documents alone; unknown ids give no row, repeated ones all their rows.
+
+    Of the files whose range holds a wanted id, only the header, the index and the wanted frames are read.
+    """
+    wanted = sorted(set(doc_ids))
+    if not wanted:
+        return files.sparkSession.createDataFrame([], "doc_id long, ids binary")
+    holds = F.exists(F.lit(wanted).cast("array<long>"), lambda i: i.between(F.col("first_id"), F.col("last_id")))
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = store_of(folder)
+        for path in (p for batch in rows for p in batch.column("path").to_pylist()):
+            with store.open_input_file(path) as file:
+                mark, digest, width, documents, end = struct.unpack(HEADER, file.read(HEADER_BYTES))
+                unpack = zstandard.ZstdDecompressor(dict_data=read_dictionary(store, root, mark, digest, path))
+                file.seek(end)
+                index = np.frombuffer(file.read(documents * INDEX.itemsize), INDEX)
+                for at in np.flatnonzero(np.isin(index["doc_id"], wanted) & (index["known"] == 1)).tolist():
+                    start = int(index["end"][at - 1]) if at else HEADER_BYTES
+                    file.seek(start)
+                    ids = np.frombuffer(unpack.decompress(file.read(int(index["end"][at]) - start)), f"<u{width}")
+                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array([int(index["doc_id"][at])], pa.int64()),
+                                                      "ids": pa.array([ids.astype("<u4").tobytes()], pa.binary())})
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.where(holds).select("path").repartition(tasks, "path").mapInArrow(read, "doc_id long, ids binary")
+
+
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Read documents back: doc_id, ``start`` (ids of all documents before it) and ``ids``.
 
@@ -143,16 +183,13 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             with store.open_input_stream(row["path"]) as file:
                 raw = file.read()
             mark, digest, width, documents, end = struct.unpack_from(HEADER, raw)
-            with store.open_input_stream(f"{root}/{digest.hex()}.dict") as file:
-                dictionary = file.read()
-            if mark != MARK or hashlib.sha256(dictionary).digest() != digest:
-                raise ValueError(f"{row['path']} doesn't match its dictionary")
+            dictionary = read_dictionary(store, root, mark, digest, row["path"])
             index = np.frombuffer(raw, INDEX, documents, end)
             ends = index["end"].astype(np.int64)
             starts = np.concatenate([[HEADER_BYTES], ends[:-1]])
             counts = index["tokens"].astype(np.int64)
             first = row["first"] + np.cumsum(counts) - counts
-            unpack = zstandard.ZstdDecompressor(dict_data=zdict(dictionary))
+            unpack = zstandard.ZstdDecompressor(dict_data=dictionary)
             for a in range(0, documents, 1000):
                 some = slice(a, a + 1000)
                 ids = [np.frombuffer(unpack.decompress(raw[s:e]), f"<u{width}").astype("<u4").tobytes()

@@ -283,3 +283,33 @@ def test_repeated_vectors_and_ids_match_brute_force(spark, monkeypatch):
         want += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
     assert sorted(got) == want
     assert vector_search.search(table.limit(0), table).isEmpty() and vector_search.search(table, table.limit(0)).isEmpty()
+
+
+def test_single_documents_are_read_through_the_index(spark, monkeypatch):
+    """Made-up numbers as texts, enough of them to train a dictionary."""
+    monkeypatch.setattr(token_files, "FILE_BYTES", 4000)
+    draw = random.Random(4)
+    texts = {i: " ".join(draw.choice(["alpha", "beta", "gamma", "delta", str(i)]) for _ in range(60)) for i in range(0, 900, 2)}
+    docs = spark.createDataFrame([*texts.items(), (4, "again"), (None, "lost")], "doc_id long, text string")
+    definition, folder = units.read_text(BYTES), fresh_path(spark, "tokens")
+    assert token_files.train_dictionary(docs, definition)
+    files = token_files.write_token_files(docs, definition, folder)
+    got = token_files.read_documents(files, folder, [4, 5, 898, 10**6]).collect()
+    library = Tokenizer.from_str(definition)
+    want = [(i, library.encode(t, add_special_tokens=False).ids + [0]) for i, t in ((4, texts[4]), (4, "again"), (898, texts[898]))]
+    assert sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in got) == sorted(want)
+    assert token_files.read_documents(files, folder, []).isEmpty()
+
+
+def test_copies_match_brute_force(spark):
+    """Made-up texts of few letters and much white space, so that many are equal without it."""
+    draw = random.Random(6)
+    texts = [(i, "".join(draw.choice("ab \t\n\r\x0b\u00a0") for _ in range(draw.randrange(7)))) for i in range(500)]
+    got = {r.doc_id: r for r in exact_dedup.mark_copies(spark.createDataFrame(texts, "doc_id long, text string"), capacity=3).collect()}
+    groups: dict[str, list] = {}
+    for i, text in texts:
+        groups.setdefault(text.translate(dict.fromkeys(b" \t\n\x0b\x0c\r")), []).append((-len(text), i))
+    for text, members in groups.items():
+        for _, i in members:
+            assert (got[i].keep_id, got[i].group_size, got[i].kept) == (min(members)[1], len(members), i == min(members)[1])
+            assert got[i].text_sha256 == hashlib.sha256(text.encode()).hexdigest()
