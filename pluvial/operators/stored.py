@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvial import schemas
 from pluvial.functions import duckdb_sql as q
@@ -193,6 +194,16 @@ def conform_daily(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def unreported_values(daily: DataFrame) -> DataFrame:
+    """Stored rows with a number that reports leave out, and the ``columns`` that hold one.
+
+    Reports add up numbers as decimals; NaN, infinite values and those of 1e16 or more have none that fits.
+    """
+    lost = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(REPORT_DECIMAL).isNull(), F.lit(f.name))
+            for f in schemas.WEATHER_DAILY.fields if isinstance(f.dataType, T.DoubleType)]
+    return daily.withColumn("columns", F.array_compact(F.array(*lost))).where(F.size("columns") > 0)
+
+
 def score_audit(daily: DataFrame) -> DataFrame:
     """Stored rows whose category, rain flag or score disagree with the rules."""
     t, p = F.col("temp_mean_c"), F.col("total_precipitation_mm")
@@ -312,6 +323,10 @@ DAILY_REJECTS_SQL = "select * from (select *, list_filter([" + ", ".join(
     f"case when {c} is null then '{c}' end" for c in schemas.WEATHER_DAILY_REQUIRED) + \
     "], lambda x: x is not null) as missing from weather_daily) where len(missing) > 0\n"
 
+UNREPORTED_VALUES_SQL = "select * from (select *, list_filter([" + ", ".join(
+    f"case when isnan({f.name}) or abs({f.name}) >= 1e16 then '{f.name}' end" for f in schemas.WEATHER_DAILY.fields
+    if isinstance(f.dataType, T.DoubleType)) + "], lambda x: x is not null) as columns from weather_daily) where len(columns) > 0\n"
+
 NIGHTLY_LOAD_HISTORY_SQL = """
 with nights as (select unnest(generate_series(min(pipeline_run_date), greatest(max(pipeline_run_date), date '{as_of}'),
                                               interval 1 day))::date as run_date from weather_daily)

@@ -389,7 +389,7 @@ def channel_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.date
                               now: dt.datetime = REPORT_NOW, target: str | None = None) -> DataFrame:
     target = target or fresh_path(spark, "channel-dashboard")
     return dashboard.refresh_dashboard(spark, _t(spark, data_dir, "channel_daily"), _t(spark, data_dir, "channel_syncs"),
-                                       target, as_of, now)
+                                       _current_weather(spark, data_dir), target, as_of, now)
 
 
 def daily_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,5 +398,9 @@ def daily_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def unreported_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored.unreported_values(_t(spark, data_dir, "weather_daily"))
+
+
 def weekly_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_city_trend(stored.daily_latest_version(_t(spark, data_dir, "weather_daily")))

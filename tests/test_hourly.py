@@ -128,3 +128,11 @@ def test_missing_city_days_gaps(spark):
     got = sorted((r.city, r.date) for r in hourly.missing_city_days(
         spark.createDataFrame(rows, schemas.HOURLY_READINGS), locs, AS_OF).collect())
     assert got == [("A", dt.date(2026, 5, 27)), ("A", dt.date(2026, 5, 29)), ("A", dt.date(2026, 5, 30))]
+
+
+def test_readings_with_many_decimals_add_up(spark):
+    """Each reading would vanish if it were rounded to six decimals first."""
+    from pyspark.sql import functions as F
+    from pluvial.functions.numeric import exact_sum
+    readings = spark.range(100_000).select(F.lit(4e-7).alias("precipitation"))
+    assert readings.agg(exact_sum(F.col("precipitation"))).first()[0] == 0.04

@@ -26,6 +26,7 @@ CASES = [
     ("revision_drift", stored.revision_drift, stored.REVISION_DRIFT_SQL),
     ("conform_daily", lambda d: stored.conform_daily(d)[0], stored.CONFORM_DAILY_SQL),
     ("daily_rejects", lambda d: stored.conform_daily(d)[1], stored.DAILY_REJECTS_SQL),
+    ("unreported_values", stored.unreported_values, stored.UNREPORTED_VALUES_SQL),
     ("weekly_city_trend", lambda d: reports.weekly_city_trend(stored.daily_latest_version(d)),
      reports.WEEKLY_CITY_TREND_SQL),
 ]
@@ -222,3 +223,11 @@ def test_score_audit_flags_wrong_rows(spark):
     got = [(r.city, r.feels_like_category, r.weather_marketing_score, r.expected_category, r.expected_rainy,
             r.expected_score) for r in stored.score_audit(df).collect()]
     assert got == [("bad", "Hot", 9.0, "Mild", False, 6.0)]
+
+
+def test_numbers_that_reports_leave_out_are_listed(spark):
+    day = dt.date(2026, 5, 1)
+    rows = _daily(spark, [("A", day, 50.0, day), ("B", day, 1e16, day), ("C", day, float("nan"), day), ("D", day, None, day), ("E", day, 9e15, day)])
+    got = stored.unreported_values(rows.withColumn("temp_max_c", F.when(F.col("city") == "B", -1e300).otherwise(F.col("temp_max_c"))))
+    assert {r.city: r.columns for r in got.select("city", "columns").collect()} == {
+        "B": ["temp_max_c", "weather_marketing_score"], "C": ["weather_marketing_score"]}
