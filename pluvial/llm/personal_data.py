@@ -5,14 +5,17 @@ from __future__ import annotations
 import dataclasses
 import random
 import re
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvial.llm.common import corpus_table, sampled
+from pluvial.llm.common import corpus_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Kind, start and end in code points, end exclusive.
@@ -86,23 +89,26 @@ def candidates(text: str) -> list[Span]:
     return [(kind, m.start(), m.end()) for kind in kinds for m in LOOSE[kind].finditer(text)]
 
 
-def features(text: str, span: Span) -> list[float]:
-    """What the trees see of a span: its kind, its format and the text around it."""
+def features(text: str, span: Span) -> list[int]:
+    """What the trees see of a span: its kind, its format and the text around it.
+
+    All are small and capped, so that a corpus of any size has few different examples.
+    """
     kind, start, end = span
     found, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 2]
     groups = re.findall("[0-9]+", found)
     digits = "".join(groups)
     separators = re.findall(r"[^0-9A-Za-z]+", found)
     return [
-        float(KINDS.index(kind)), len(found), len(digits), len(groups), float(len(groups[0]) if groups else 0),
-        float(len(groups[-1]) if groups else 0), float(max(map(len, groups), default=0)),
-        len(set(separators)), float(bool(digits) and luhn(digits)),
-        float(len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups)),
-        float("(" in found), float("@" in found), float(bool(re.search(r"[(\[ ]dot[)\] ]", found, re.IGNORECASE))),
-        float(bool(re.search(r"[(\[]at[)\]]", found, re.IGNORECASE))), len(set(digits)),
-        float(bool(HINTS.search(before))), float(before[-1:].isspace() or not before),
-        float(not after or not after[0].isalnum()), float(found.startswith(("+", "00"))),
-        float(bool(re.match(r"(?:19|20)\d\d\D\d\d?\D\d\d?(?!\d)", found)))]
+        KINDS.index(kind), min(len(found) // 8, 5), min(len(digits), 20), min(len(groups), 6),
+        min(len(groups[0]), 5) if groups else 0, min(len(groups[-1]), 5) if groups else 0,
+        min(max(map(len, groups), default=0), 5), min(len(set(separators)), 3), int(bool(digits) and luhn(digits)),
+        int(len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups)),
+        int("(" in found), int("@" in found), int(bool(re.search(r"[(\[ ]dot[)\] ]", found, re.IGNORECASE))),
+        int(bool(re.search(r"[(\[]at[)\]]", found, re.IGNORECASE))), min(len(set(digits)), 4),
+        int(bool(HINTS.search(before))), int(before[-1:].isspace() or not before),
+        int(not after or not after[0].isalnum()), int(found.startswith(("+", "00"))),
+        int(bool(re.match(r"(?:19|20)\d\d\D\d\d?\D\d\d?(?!\d)", found)))]
 
 
 @dataclasses.dataclass
@@ -126,21 +132,21 @@ def best_split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[int
     """The feature and threshold that lower the loss most."""
     best, chosen = -1.0, (0, np.inf)
     for f in range(x.shape[1]):
-        for edge in np.unique(x[:, f])[:-1]:
-            right = x[:, f] > edge
-            gain = sum(slope[side].sum() ** 2 / (curve[side].sum() + 1) for side in (right, ~right))
-            if gain > best:
-                best, chosen = gain, (f, float(edge))
+        left = [np.cumsum(np.bincount(x[:, f], weights)) for weights in (slope, curve)]
+        (low, high), (low_curve, high_curve) = [(sums[:-1], sums[-1] - sums[:-1]) for sums in left]
+        gain = low**2 / (low_curve + 1) + high**2 / (high_curve + 1)
+        if len(gain) and gain.max() > best:
+            best, chosen = float(gain.max()), (f, float(gain.argmax()))
     return chosen
 
 
-def boost(x: np.ndarray, y: np.ndarray, rounds: int = 30, rate: float = 0.3) -> BoostedTrees:
-    """Fit trees to 0/1 labels, each on what those before it leave over."""
-    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+def boost(x: np.ndarray, y: np.ndarray, times: np.ndarray, rounds: int = 30, rate: float = 0.3) -> BoostedTrees:
+    """Fit trees to 0/1 labels of examples that occur ``times`` times, each on what those before it leave over."""
+    share = np.clip(np.average(y, weights=times), 1e-3, 1 - 1e-3)
     model = BoostedTrees(float(np.log(share / (1 - share))), [])
     for _ in range(rounds):
         p = model.predict(x)
-        slope, curve = y - p, p * (1 - p)
+        slope, curve = times * (y - p), times * p * (1 - p)
         root = best_split(x, slope, curve)
         right = x[:, root[0]] > root[1]
         sides = [best_split(x[side], slope[side], curve[side]) if side.any() else (0, np.inf) for side in (~right, right)]
@@ -212,47 +218,72 @@ class Detector:
         return taken
 
 
-def fit_detector(texts: list[str], precision: float = 0.99, seed: int = 11) -> Detector:
-    """Learn from texts that hold personal data in strict formats.
+def examples_of(text: str, seed: int = 11) -> Iterator[bytes]:
+    """What a text teaches: for each example its label, whether it is held out, and its features, a byte each.
 
-    Each strict span is rewritten loosely in its place for a positive example,
+    Each span in a strict format is rewritten loosely in its place for a positive example,
     and replaced by a look-alike for a negative one. Of what the generators propose elsewhere, only
-    what its format rules out is negative: the rest may be personal data and teaches nothing. A third of the examples is held out to set, for each kind, the lowest score that
-    reaches ``precision``. A kind without examples is never added.
+    what its format rules out is negative: the rest may be personal data and teaches nothing.
+    A third of the examples is held out. Equal texts give equal examples.
     """
-    draw = random.Random(seed)
-    rows: list[tuple[str, list[float], float]] = []
-    for text in texts:
-        strict = strict_spans(text)
-        rows += [(c[0], features(text, c), 0.0) for c in candidates(text)
-                 if impersonal(c[0], text[c[1]:c[2]]) and not any(c[1] < end and start < c[2] for _, start, end in strict)]
-        for kind, start, end in strict:
-            for label, new in ((1.0, loosened(kind, text[start:end], draw)), (0.0, look_alike(draw))):
-                changed = text[max(0, start - 40):start] + new + text[end:end + 40]
-                at = min(start, 40)
-                rows += [(c[0], features(changed, c), label if c[0] == kind else 0.0) for c in candidates(changed)
-                         if c[1] < at + len(new) and at < c[2]]
-    draw.shuffle(rows)
-    cut = len(rows) * 2 // 3
-    if not cut:
+    strict, proposed = strict_spans(text), candidates(text)
+    if not strict and not proposed:
+        return
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "replace")) ^ seed)
+
+    def example(label: bool, text: str, span: Span) -> bytes:
+        return bytes([label, draw.random() < 1 / 3, *features(text, span)])
+
+    for c in proposed:
+        if impersonal(c[0], text[c[1]:c[2]]) and not any(c[1] < end and start < c[2] for _, start, end in strict):
+            yield example(False, text, c)
+    for kind, start, end in strict:
+        for label, new in ((True, loosened(kind, text[start:end], draw)), (False, look_alike(draw))):
+            changed = text[max(0, start - 40):start] + new + text[end:end + 40]
+            at = min(start, 40)
+            for c in candidates(changed):
+                if c[1] < at + len(new) and at < c[2]:
+                    yield example(label and c[0] == kind, changed, c)
+
+
+def fit_examples(counts: Mapping[bytes, int], precision: float = 0.99) -> Detector:
+    """Learn from different examples and how often each occurs.
+
+    Those held out set, for each kind, the lowest score that reaches ``precision``. A kind without examples is never added.
+    """
+    rows = np.array([list(example) for example in sorted(counts)], dtype=np.int64).reshape(len(counts), -1)
+    times = np.array([counts[example] for example in sorted(counts)], dtype=float)
+    if not len(rows) or rows[:, 1].all():
         return Detector(BoostedTrees(0.0, []), dict.fromkeys(KINDS, 2.0))
-    x, y = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
-    trees = boost(x[:cut], y[:cut])
-    scores, thresholds = trees.predict(x[cut:]), {}
+    y, held, x = rows[:, 0], rows[:, 1] == 1, rows[:, 2:]
+    trees = boost(x[~held], y[~held], times[~held])
+    scores, thresholds = trees.predict(x), {}
     for kind in KINDS:
-        own = np.array([r[0] == kind for r in rows[cut:]])
-        order = np.argsort(-scores[own], kind="stable")
-        right = np.cumsum(y[cut:][own][order]) / np.arange(1, own.sum() + 1)
+        own = held & (x[:, 0] == KINDS.index(kind))
+        falling, at = np.unique(-scores[own], return_inverse=True)
+        right = np.cumsum(np.bincount(at, times[own] * y[own])) / np.cumsum(np.bincount(at, times[own]))
         enough = np.flatnonzero(right >= precision)
-        thresholds[kind] = max(0.5, float(scores[own][order][enough[-1]])) if len(enough) else 2.0
+        thresholds[kind] = max(0.5, -float(falling[enough[-1]])) if len(enough) else 2.0
     return Detector(trees, thresholds)
 
 
-def train_detector(docs: DataFrame, sample: int = 1500) -> Detector:
-    """Fit on at most ``sample`` documents with an @ or many digits, chosen by a hash of their id."""
-    rich = docs.select("doc_id", "text").where(F.col("text").rlike(r"@|[0-9][0-9 .()-]{6,}[0-9]"))
-    rows = sampled(rich, sample).collect()
-    return fit_detector([row["text"] for row in sorted(rows, key=lambda row: (row["doc_id"], row["text"]))])
+def fit_detector(texts: list[str], precision: float = 0.99, seed: int = 11) -> Detector:
+    """Learn from texts that hold personal data in strict formats."""
+    return fit_examples(Counter(example for text in texts for example in examples_of(text, seed)), precision)
+
+
+def train_detector(docs: DataFrame) -> Detector:
+    """Fit on the whole texts of all documents. Only the different examples and their counts reach the driver."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(examples_of(text.as_py() or ""))
+        yield pa.RecordBatch.from_pydict({"example": pa.array(counts.keys(), pa.binary()),
+                                          "times": pa.array(counts.values(), pa.int64())})
+
+    rows = docs.select("text").mapInArrow(count, "example binary, times long").groupBy("example").agg(F.sum("times").alias("times"))
+    return fit_examples({bytes(row["example"]): row["times"] for row in rows.collect()})
 
 
 def found_spans(text: Column, detector: Detector) -> Column:

@@ -197,6 +197,17 @@ def test_common_loose_formats_are_found():
         assert len(found) == 2 and all("555-" in span for span in found)
 
 
+def test_every_document_teaches_the_detector(spark):
+    """Made-up texts: a few cards among thousands of phone numbers are learnt from, wherever they stand."""
+    draw = random.Random(3)
+    texts = [f"Ask for +1 (262) 555-{draw.randrange(1000, 9999)} today." for _ in range(4000)]
+    texts[::100] = [f"Card 4041 8949 7460 8795 was charged {i} times." for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    detector = personal_data.train_detector(docs.repartition(5))
+    assert detector == personal_data.fit_detector(texts)
+    assert detector.added("Card 4041.8949.7460.8795 was charged.", []) == [("card", 5, 24)]
+
+
 @pytest.mark.parametrize("path", [WORDS, BYTES])
 def test_ids_equal_the_library(path):
     draw = random.Random(2)
