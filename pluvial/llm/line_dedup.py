@@ -19,8 +19,9 @@ LONG_LINE = 200
 SHORTEST = 40
 #: A chunk has two lines, or up to this many where they are very short.
 MOST_LINES = 4
-#: What ends a line or sentence, with the white space after it.
-LINE_END = r"(?:[.!?](?:[ \n]|\z)|\n)[ \t\r\n]*"
+#: What ends a line or sentence, with the white space after it. It begins with one set of characters, as
+#: trying alternatives at every character of a text takes much longer.
+LINE_END = r"[.!?\n](?:(?<!\n)(?:[ \n]|\z)|(?<=\n))[ \t\r\n]*+"
 #: Marks the ends while a text is cut. It is no character and stands in no proper text.
 CUT = "\uffff"
 

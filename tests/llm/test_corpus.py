@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -259,6 +260,15 @@ def test_every_copied_run_of_lines_goes_but_its_first(spark):
         singles.update(text)
 
 
+def test_lines_end_at_breaks_and_after_sentences(spark):
+    """Made-up texts of little but ends, against the rule written out."""
+    draw = random.Random(12)
+    texts = ["".join(draw.choices("ab.!? \n\t\r", k=draw.randrange(12))) for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, text string").select("i", line_dedup.lines_of(F.col("text")).alias("lines"))
+    ends = re.compile(r"(?:[.!?](?:[ \n]|\Z)|\n)[ \t\r\n]*")
+    assert {r.i: r.lines for r in rows.collect()} == {i: ends.sub(lambda m: m[0] + "\0", t).split("\0") for i, t in enumerate(texts)}
+
+
 def test_the_first_copy_stays_beside_blank_lines(spark):
     text = "\n\n" + "a first sentence of some length. " * 2 + "another sentence of some length.\n\n"
     rows = line_dedup.remove_repeats(spark.createDataFrame([(1, text.replace("first", "1st", 1)), (2, "x. \n" + text)], "doc_id long, text string"))
