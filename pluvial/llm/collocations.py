@@ -25,6 +25,10 @@ CHUNK_WORDS = 64
 #: Size of the filter of frequent phrases that is sent to every task, whatever the corpus: 16 MB, in pieces.
 FILTER_BITS = 1 << 27
 PIECE_BITS = 1 << 19
+#: Text and chunks that a task holds as words at a time, which take about ten times as much memory. Larger portions of
+#: chunks hold more copies of a phrase, so fewer rows are counted afterwards.
+TEXT_BYTES = 1 << 20
+CHUNK_BYTES = 8 << 20
 #: Stands for each character that ends a run of words.
 STOP = b"."
 WORD_BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r",
@@ -52,9 +56,21 @@ def run_hashes(hashes: np.ndarray, words: int, seed: np.ndarray | int = 0) -> np
     return total
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of their second column; a longer value stands alone."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(lengths, dtype=np.int64), 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def cut_texts(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
     """The chunks of each text. Neighbours share ``overlap`` words, and the last chunk ends in as many stops."""
-    for batch in batches:
+    for batch in portions(batches, TEXT_BYTES):
         words: list[bytes] = []
         ends = []
         for text in batch.column(1):
@@ -84,7 +100,7 @@ def count_phrases(batches: Iterator[pa.RecordBatch], shortest: int, longest: int
     with a part that is surely rare are left out. With single words comes
     the number of all words, as the empty phrase.
     """
-    for batch in batches:
+    for batch in portions(batches, CHUNK_BYTES):
         words, sizes = [], []
         for chunk in batch.column(1).to_pylist():
             own = chunk.split()
