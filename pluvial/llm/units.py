@@ -12,7 +12,7 @@ import functools
 import os
 import re
 from collections.abc import Callable, Sequence
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 
@@ -20,11 +20,13 @@ import numpy as np
 #: ends there, as it does for the tokenizers, unless it ends in U+0130, whose
 #: lower case ends in a mark. Python counts the separators 1C to 1F as white
 #: space, the tokenizers do not; here they belong to the text.
-PART = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?<!\u0130)(?=[.,])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+PART = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\W_]++(?:(?<!\u0130)(?=[.,])|[\S\x1c-\x1f]*+)|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]++")
 #: Words remembered per worker, about 160 bytes each.
 REMEMBERED = 900_000
 #: Longer parts are encoded each time, so the memory stays bounded.
 LONGEST = 64
+#: New parts encoded in one call; the library takes longer over each word of a long text.
+TOGETHER = 50
 
 
 def tokenizer_path(name: str) -> str:
@@ -50,17 +52,18 @@ class PartEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [PART.findall(text) for text in texts]
-        wanted = set().union(*split)
-        if len(self.memory) + len(wanted) > REMEMBERED:
-            self.memory = dict(islice(self.memory.items(), REMEMBERED // 2))
-        new = list(wanted.difference(self.memory))
+        parts = list(chain.from_iterable(split))
+        ids = list(map(self.memory.get, parts))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        new = list({parts[i] for i in missing})
         found = dict(zip(new, self.encode_parts(new), strict=True))
-        large = [part for part in new if len(part) > LONGEST]
-        self.memory.update(found)
-        ids = [b"".join(map(self.memory.__getitem__, parts)) for parts in split]
-        for part in large:
-            del self.memory[part]
-        return ids
+        for i in missing:
+            ids[i] = found[parts[i]]
+        if len(self.memory) + len(new) > REMEMBERED:
+            self.memory = dict(islice(self.memory.items(), REMEMBERED // 2))
+        self.memory.update((part, own) for part, own in found.items() if len(part) <= LONGEST)
+        rest = iter(ids)
+        return [b"".join(islice(rest, len(own))) for own in split]
 
 
 def batches(texts: Sequence[str | None], chars: int = 2_000_000) -> list[list[str]]:
@@ -103,8 +106,8 @@ def library_encoder(definition: str) -> PartEncoder:
     def encode_parts(parts: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}
         joined = [part for part in parts if follows_on(part)]
-        for first in range(0, len(joined), 2_000):
-            some = joined[first:first + 2_000]
+        for first in range(0, len(joined), TOGETHER):
+            some = joined[first:first + TOGETHER]
             encoding = tokenizer.encode("".join(some), add_special_tokens=False)
             # A token belongs to the part in which it ends.
             ends = np.cumsum([len(part) for part in some])

@@ -225,6 +225,22 @@ def test_ids_equal_the_library(path):
         assert [own.decode(ids) for ids in want] == texts
 
 
+def test_a_full_memory_changes_no_ids(monkeypatch):
+    """Made-up words, of which the encoder can remember only a few; long ones are never kept."""
+    monkeypatch.setattr(units, "REMEMBERED", 40)
+    draw, calls = random.Random(9), []
+
+    def encode(parts):
+        calls.append(len(parts))
+        return [part.encode() for part in parts]
+
+    encoder = units.PartEncoder(encode)
+    texts = [" ".join(draw.choice(["ab", "cd.", "x" * 70, str(draw.randrange(99))]) for _ in range(20)) for _ in range(60)]
+    assert [ids for text in texts for ids in encoder([text])] == [text.encode() for text in texts]
+    assert len(encoder.memory) <= 40 and all(len(part) <= units.LONGEST for part in encoder.memory)
+    assert encoder([texts[-1]]) == [texts[-1].encode()] and calls[-1] <= 1
+
+
 def test_token_files_return_what_was_written(spark, odd_docs):
     definition = units.read_text(BYTES)
     folder = fresh_path(spark, "tokens")
